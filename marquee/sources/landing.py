@@ -142,11 +142,11 @@ def _unquote(s: Column) -> Column:
     return F.regexp_replace(s, '""', '"')
 
 
-def parse_landing_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
-    """Parse landing lines into (records, headers).
+def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Every record of every landing file, the header included.
 
-    records: export_file, rec_index (1 = header), line_no of the first line,
-    fields (decoded, in file order), unterminated. headers: export_file, names.
+    Columns: export_file, rec_index (1 = header), line_no of the first line,
+    fields (decoded, in file order), unterminated.
     """
     states = _line_states(_clean_lines(lines), block_lines)
     starts = (F.col("before") == 0) & (F.col("text") != "")
@@ -193,10 +193,25 @@ def parse_landing_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tup
         F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_RECORD_FIELD), 1), _decode_field).alias("fields"),
         ((F.col("end_line") == F.col("last.line_no")) & (F.col("last.after") == 1)).alias("unterminated"),
     )
+    return records
+
+
+def split_header(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the output of :func:`parse_landing_records` into (data records, headers)."""
     headers = records.filter(F.col("rec_index") == 1).select("export_file", F.col("fields").alias("names"))
     return records.filter(F.col("rec_index") > 1), headers
 
 
+def parse_landing_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+    """Parse landing lines into (records, headers).
+
+    records: export_file, rec_index (2 = first data record), line_no of the
+    first line, fields (decoded, in file order), unterminated. headers:
+    export_file, names.
+    """
+    return split_header(parse_landing_records(lines, block_lines))
+
+
 def _header_ok(names: Column) -> Column:
     expected = F.array(*[F.lit(n) for n in EXPORT_FIELDS])
     return (
@@ -214,7 +229,11 @@ def parse_export_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Da
     the twelve fields (NULL when the header lacks the name, the record is too
     short or the field is empty), and header_ok for the file.
     """
-    records, headers = parse_landing_lines(lines, block_lines)
+    return export_fields(*parse_landing_lines(lines, block_lines))
+
+
+def export_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Map parsed records to the twelve export fields by their file's header names."""
     joined = records.join(headers, "export_file", "left")
 
     def field(name: str) -> Column:
@@ -236,7 +255,14 @@ def parse_export_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Da
 def file_headers(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per landing file: whether its header names exactly the twelve export fields."""
     _, headers = parse_landing_lines(lines, block_lines)
-    files = lines.select("export_file").distinct()
+    return header_status(lines.select("export_file").distinct(), headers)
+
+
+def header_status(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file of ``files``: whether its header names exactly the twelve export fields.
+
+    A file without a header record (blank throughout) fails.
+    """
     return files.join(headers, "export_file", "left").select("export_file", _header_ok(F.col("names")).alias("header_ok"))
 
 
