@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.landing import REJECT_BAD_HEADER, parse_export_records, record_reject_reason, file_headers
+from marquee.sources.line_mode import parse_line_mode
 from marquee.sources.tables import EXPORT_FIELDS, read_table
 
 PARSED_COLUMNS = ("export_file", "record_no", "line_no", "n_fields", "unterminated", *EXPORT_FIELDS)
@@ -56,3 +57,8 @@ def accepted_records(lines: DataFrame) -> DataFrame:
 def run_export_ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landing records ready to append to the export records table."""
     return accepted_records(read_table(spark, tables_dir, "export_lines"))
+
+
+def run_export_parse_line_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing records read one physical line each, fields typed by inference."""
+    return parse_line_mode(read_table(spark, tables_dir, "export_lines"))

@@ -142,6 +142,16 @@ def _unquote(s: Column) -> Column:
     return F.regexp_replace(s, '""', '"')
 
 
+def record_fields(text: Column) -> Column:
+    """The decoded fields of one CSV record's text, in order (an empty text gives one empty field)."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_RECORD_FIELD), 1), _decode_field)
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines as (export_file, line_no, text): copies dropped, CR and BOM removed."""
+    return _clean_lines(lines)
+
+
 def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every record of every landing file, the header included.
 
@@ -190,7 +200,7 @@ def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> D
         "export_file",
         "rec_index",
         F.col("record_line").alias("line_no"),
-        F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_RECORD_FIELD), 1), _decode_field).alias("fields"),
+        record_fields(text).alias("fields"),
         ((F.col("end_line") == F.col("last.line_no")) & (F.col("last.after") == 1)).alias("unterminated"),
     )
     return records
