@@ -11,13 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.landing import REJECT_BAD_HEADER, parse_export_records, record_reject_reason, file_headers
+from marquee.sources.landing import (
+    REJECT_BAD_HEADER,
+    export_fields,
+    header_status,
+    parse_export_records,
+    parse_landing_lines,
+    record_reject_reason,
+)
 from marquee.sources.line_mode import parse_line_mode
 from marquee.sources.tables import EXPORT_FIELDS, read_table
 
 PARSED_COLUMNS = ("export_file", "record_no", "line_no", "n_fields", "unterminated", *EXPORT_FIELDS)
 
 
+def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records with the twelve fields and header_ok, per-file header status), parsed once."""
+    records, headers = parse_landing_lines(lines)
+    files = header_status(lines.select("export_file").distinct(), headers)
+    return export_fields(records, headers), files
+
+
 def parsed_records(lines: DataFrame) -> DataFrame:
     """Every parsed record of every file, fields by header name."""
     return parse_export_records(lines).select(*PARSED_COLUMNS)
@@ -28,20 +42,30 @@ def run_export_parse_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_records(read_table(spark, tables_dir, "export_lines"))
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
+def rejects(records: DataFrame, files: DataFrame) -> DataFrame:
     """Rejected files (reason bad_header) and rejected records of the other files."""
-    headers = file_headers(lines)
-    bad_files = headers.filter(~F.col("header_ok")).select(
+    bad_files = files.filter(~F.col("header_ok")).select(
         "export_file",
         F.lit(None).cast("long").alias("record_no"),
         F.lit(None).cast("long").alias("line_no"),
         F.lit(REJECT_BAD_HEADER).alias("reason"),
     )
-    records = parse_export_records(lines).filter(F.col("header_ok"))
-    bad_records = records.select("export_file", "record_no", "line_no", record_reject_reason(records).alias("reason"))
+    good = records.filter(F.col("header_ok"))
+    bad_records = good.select("export_file", "record_no", "line_no", record_reject_reason(good).alias("reason"))
     return bad_files.unionByName(bad_records.filter(F.col("reason").isNotNull()))
 
 
+def accepted(records: DataFrame) -> DataFrame:
+    """Records of good files that pass every record rule: export_file, record_no, twelve fields."""
+    ok = records.filter(F.col("header_ok") & record_reject_reason(records).isNull())
+    return ok.select("export_file", "record_no", *EXPORT_FIELDS)
+
+
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Rejected files (reason bad_header) and rejected records of the other files."""
+    return rejects(*parse_landing(lines))
+
+
 def run_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files and records that cannot be loaded, with their reasons."""
     return quarantine(read_table(spark, tables_dir, "export_lines"))
@@ -49,9 +73,7 @@ def run_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """Records of good files that pass every record rule: export_file, record_no, twelve fields."""
-    records = parse_export_records(lines)
-    ok = records.filter(F.col("header_ok") & record_reject_reason(records).isNull())
-    return ok.select("export_file", "record_no", *EXPORT_FIELDS)
+    return accepted(parse_landing(lines)[0])
 
 
 def run_export_ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:

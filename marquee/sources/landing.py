@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_missing
+from marquee.session import checkpoint_root
 from marquee.sources.tables import EXPORT_FIELDS
 
 # Lines per block of the two-level prefix scan.
@@ -63,6 +64,17 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, its lineage cut.
+
+    The quote states and the assembled records each feed several later steps;
+    without the cut every consumer would recompute the scans and windows that
+    produced them, and a lost executor would force the whole chain again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _state_after(dep: Column, val: Column, start: Column) -> Column:
     """Quote state after a composed run of lines: ``val`` if it is constant, else start XOR val."""
     return F.when(dep, F.pmod(start + val, F.lit(2))).otherwise(val)
@@ -158,7 +170,7 @@ def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> D
     Columns: export_file, rec_index (1 = header), line_no of the first line,
     fields (decoded, in file order), unterminated.
     """
-    states = _line_states(_clean_lines(lines), block_lines)
+    states = _materialized(_line_states(_clean_lines(lines), block_lines))
     starts = (F.col("before") == 0) & (F.col("text") != "")
     continues = F.col("before") == 1
     kept = states.filter(starts | continues)
@@ -203,7 +215,7 @@ def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> D
         record_fields(text).alias("fields"),
         ((F.col("end_line") == F.col("last.line_no")) & (F.col("last.after") == 1)).alias("unterminated"),
     )
-    return records
+    return _materialized(records)
 
 
 def split_header(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -242,23 +254,34 @@ def parse_export_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Da
     return export_fields(*parse_landing_lines(lines, block_lines))
 
 
-def export_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Map parsed records to the twelve export fields by their file's header names."""
-    joined = records.join(headers, "export_file", "left")
+def header_positions(names: Column) -> Column:
+    """Per export field, its 1-based position among a header's ``names``, NULL when absent."""
+    return F.struct(*[F.nullif(F.array_position(names, n), F.lit(0)).cast("int").alias(n) for n in EXPORT_FIELDS])
+
 
-    def field(name: str) -> Column:
-        idx = F.coalesce(F.array_position(F.col("names"), name), F.lit(0))
-        value = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx.cast("int")))
-        return F.nullif(value, F.lit("")).alias(name)
+def field_at(fields: Column, position: Column) -> Column:
+    """The field at ``position`` (NULL position, out of range or empty text gives NULL)."""
+    return F.nullif(F.try_element_at(fields, position), F.lit(""))
 
+
+def export_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Map parsed records to the twelve export fields by their file's header names.
+
+    Field positions are worked out once per file on the (small) header side,
+    so each record only indexes into its array.
+    """
+    per_file = headers.select(
+        "export_file", header_positions(F.col("names")).alias("pos"), _header_ok(F.col("names")).alias("header_ok")
+    )
+    joined = records.join(per_file, "export_file", "left")
     return joined.select(
         "export_file",
         (F.col("rec_index") - 1).cast("long").alias("record_no"),
         F.col("line_no").cast("long").alias("line_no"),
         F.size("fields").cast("int").alias("n_fields"),
         "unterminated",
-        *[field(n) for n in EXPORT_FIELDS],
-        _header_ok(F.col("names")).alias("header_ok"),
+        *[field_at(F.col("fields"), F.col(f"pos.{n}")).alias(n) for n in EXPORT_FIELDS],
+        F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
     )
 
 

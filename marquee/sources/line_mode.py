@@ -14,7 +14,7 @@ nothing is scanned in file order. It behaves like Spark's CSV reader with
   every non-NULL value fits, else string (a field with no value is string).
 
 Inference takes one aggregation over all lines, as Spark's own inference takes
-a pass over the file; only a single row of flags reaches the driver.
+a pass over the file; only a single row of per-field bounds reaches the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.landing import clean_lines, record_fields
+from marquee.sources.landing import clean_lines, field_at, header_positions, record_fields
 from marquee.sources.tables import EXPORT_FIELDS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -30,56 +30,57 @@ CORRUPT_COLUMN = "_corrupt_record"
 _INTEGER = r"^[+-]?[0-9]+$"
 _BOOLEAN = ("true", "false")
 
-# Candidate types from narrowest to widest; string takes what fits none.
-_TYPES = ("int", "bigint", "double", "boolean")
+# Value kinds: numeric kinds widen in order (int < bigint < double); boolean
+# mixes with nothing; string takes every value that fits no other kind.
+_KINDS = ("int", "bigint", "double", "boolean", "string")
 
 
-def _fits(value: Column, type_name: str) -> Column:
-    if type_name == "int":
-        return value.rlike(_INTEGER) & value.try_cast("int").isNotNull()
-    if type_name == "bigint":
-        return value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
-    if type_name == "double":
-        return value.try_cast("double").isNotNull()
-    return F.lower(value).isin(*_BOOLEAN)
+def _kind(value: Column) -> Column:
+    """Index in ``_KINDS`` of the narrowest kind of one non-NULL value."""
+    integer = value.rlike(_INTEGER)
+    return (
+        F.when(integer & value.try_cast("int").isNotNull(), 0)
+        .when(integer & value.try_cast("bigint").isNotNull(), 1)
+        .when(value.try_cast("double").isNotNull(), 2)
+        .when(F.lower(value).isin(*_BOOLEAN), 3)
+        .otherwise(4)
+    )
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Per data line: export_file, line_no, the twelve fields as text, and _corrupt_record."""
     clean = clean_lines(lines).filter(F.trim("text") != "")
     split = clean.select("export_file", "line_no", "text", record_fields(F.col("text")).alias("fields"))
-    headers = split.groupBy("export_file").agg(
-        F.min_by(F.struct("line_no", "fields"), "line_no").alias("header")
+    first = split.groupBy("export_file").agg(F.min_by(F.struct("line_no", "fields"), "line_no").alias("h"))
+    headers = first.select(
+        "export_file",
+        F.col("h.line_no").alias("header_line"),
+        F.size("h.fields").alias("n_names"),
+        header_positions(F.col("h.fields")).alias("pos"),
     )
-    data = split.join(headers, "export_file").filter(F.col("line_no") > F.col("header.line_no"))
-    names = F.col("header.fields")
-
-    def field(name: str) -> Column:
-        idx = F.coalesce(F.array_position(names, name), F.lit(0)).cast("int")
-        value = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx))
-        return F.nullif(value, F.lit("")).alias(name)
-
+    data = split.join(headers, "export_file").filter(F.col("line_no") > F.col("header_line"))
     return data.select(
         "export_file",
         "line_no",
-        *[field(n) for n in EXPORT_FIELDS],
-        F.when(F.size("fields") != F.size(names), F.col("text")).alias(CORRUPT_COLUMN),
+        *[field_at(F.col("fields"), F.col(f"pos.{n}")).alias(n) for n in EXPORT_FIELDS],
+        F.when(F.size("fields") != F.col("n_names"), F.col("text")).alias(CORRUPT_COLUMN),
     )
 
 
 def infer_types(fields: DataFrame, columns: tuple[str, ...] = EXPORT_FIELDS) -> dict[str, str]:
     """The narrowest type every non-NULL value of each column fits, by one aggregation."""
-    checks = []
-    for c in columns:
-        value = F.col(c)
-        checks.append(F.count(value).alias(f"{c}__n"))
-        for t in _TYPES:
-            checks.append(F.coalesce(F.bool_and(value.isNull() | _fits(value, t)), F.lit(True)).alias(f"{c}__{t}"))
-    flags = fields.agg(*checks).first()
+    kinds = fields.select(*[F.when(F.col(c).isNotNull(), _kind(F.col(c))).alias(c) for c in columns])
+    bounds = kinds.agg(*[F.min(c).alias(f"{c}__lo") for c in columns], *[F.max(c).alias(f"{c}__hi") for c in columns])
+    row = bounds.first()
     types = {}
     for c in columns:
-        fitting = [t for t in _TYPES if flags[f"{c}__{t}"]] if flags[f"{c}__n"] else []
-        types[c] = fitting[0] if fitting else "string"
+        lo, hi = row[f"{c}__lo"], row[f"{c}__hi"]
+        if hi is None or hi == 4:
+            types[c] = "string"
+        elif hi <= 2:
+            types[c] = _KINDS[hi]
+        else:
+            types[c] = "boolean" if lo == 3 else "string"
     return types
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.ingest import accepted_records, quarantine
+from marquee.plans.ingest import accepted, parse_landing, rejects
 from marquee.session import state_dir
 from marquee.sources.tables import EXPORT_FIELDS, table_path
 from marquee.streaming.sources import run_until_caught_up, table_stream
@@ -60,8 +60,9 @@ class LandingIngest:
         """Load the files of one micro-batch that no earlier batch handled."""
         new_lines = lines.join(self._done_before(batch_id), "export_file", "left_anti").persist()
         try:
-            write_batch(accepted_records(new_lines), self.accepted_dir, batch_id)
-            write_batch(quarantine(new_lines), self.quarantine_dir, batch_id)
+            records, files = parse_landing(new_lines)
+            write_batch(accepted(records), self.accepted_dir, batch_id)
+            write_batch(rejects(records, files), self.quarantine_dir, batch_id)
             # Recorded last: a file counts as done only once its rows are written.
             write_batch(new_lines.select("export_file").distinct(), self.files_dir, batch_id)
         finally:
