@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import is_missing, null_if_missing, split_items, strip_whitespace
+from marquee.functions.text import is_missing, null_if_missing, strip_whitespace
 from marquee.operators.cleaning import clean_show_columns, show_kept
 from marquee.sources.tables import CATALOG_COLUMNS
 
@@ -60,29 +60,24 @@ def first_director_catalog(titles: DataFrame, keep_rec_no: bool = False) -> Data
     Per id the show record with the lowest rec_no among those that
     :func:`~marquee.operators.cleaning.shows_clean` keeps, and the director item
     with the lowest (rec_no, list position) over *all* records of that exact id.
+    That item is always the first of the earliest record listing directors, so
+    it is taken as the text before the first comma and no list is exploded.
     Ids without a clean record are absent.
     """
     cleaned = clean_show_columns(titles)
     show = F.when(show_kept(titles), F.struct(*cleaned))
-    items = F.when(~is_missing("director"), split_items("director"))
-    exploded = titles.filter(F.col("show_id").isNotNull()).select(
-        "show_id",
-        "rec_no",
-        null_if_missing("type").alias("item_type"),
-        show.alias("show"),
-        F.posexplode_outer(items).alias("pos", "item"),
-    )
     credit = F.when(
-        F.col("item").isNotNull(),
+        ~is_missing("director"),
         F.struct(
             F.col("rec_no"),
-            F.col("pos"),
-            strip_whitespace("item").alias("name"),
-            F.col("item_type").alias("content_type"),
+            strip_whitespace(F.substring_index("director", ",", 1)).alias("name"),
+            null_if_missing("type").alias("content_type"),
         ),
     )
-    per_id = exploded.groupBy("show_id").agg(
-        F.min("show").alias("show"), F.min(credit).alias("credit")
+    per_id = (
+        titles.filter(F.col("show_id").isNotNull())
+        .groupBy("show_id")
+        .agg(F.min(show).alias("show"), F.min(credit).alias("credit"))
     )
     out = [
         F.col("show_id"),
