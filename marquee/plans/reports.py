@@ -318,6 +318,48 @@ TITLE_LENGTH_BY_TYPE_SQL = _with_catalog(
 )
 
 
+# Durations as exported: minutes for films ("90 min"), seasons for series ("1 Season", "3 Seasons").
+DURATION_PATTERN = r"^([0-9]+) (min|Seasons?)$"
+
+
+def duration_by_type(catalog: DataFrame) -> DataFrame:
+    """Per type and duration unit ('min' or 'season'): titles and min, max and mean amount.
+
+    Durations that are missing or not of the exported form make the group
+    whose unit and amounts are NULL, so every catalog title is counted once.
+    """
+    d = F.col("duration")
+    ok = d.rlike(DURATION_PATTERN)
+    amount = F.when(ok, F.regexp_extract(d, DURATION_PATTERN, 1).try_cast("bigint"))
+    unit = F.when(ok, F.when(F.regexp_extract(d, DURATION_PATTERN, 2) == "min", "min").otherwise("season"))
+    return (
+        catalog.select("type", unit.alias("unit"), amount.alias("amount"))
+        .groupBy("type", "unit")
+        .agg(
+            F.count(F.lit(1)).alias("n_titles"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.avg("amount").alias("avg_amount"),
+        )
+    )
+
+
+def run_duration_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film minutes and series seasons per type over the catalog."""
+    return duration_by_type(_catalog(spark, tables_dir))
+
+
+DURATION_BY_TYPE_SQL = _with_catalog(
+    f"""SELECT type,
+  CASE WHEN regexp_matches(duration, '{DURATION_PATTERN}')
+       THEN CASE WHEN regexp_extract(duration, '{DURATION_PATTERN}', 2) = 'min' THEN 'min' ELSE 'season' END END AS unit,
+  count(*) AS n_titles, min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS avg_amount
+FROM (SELECT *, CASE WHEN regexp_matches(duration, '{DURATION_PATTERN}')
+                THEN TRY_CAST(regexp_extract(duration, '{DURATION_PATTERN}', 1) AS BIGINT) END AS amount FROM catalog)
+GROUP BY 1, 2"""
+)
+
+
 def top_genres(catalog: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k genres listed by most catalog titles; a genre repeated in one list counts once."""
     items = catalog.select("show_id", F.explode(split_items("listed_in")).alias("_g")).select(

@@ -20,6 +20,7 @@ CASES = [
     ("top_ratings", R.run_top_ratings, R.TOP_RATINGS_SQL),
     ("ratings_by_type", R.run_ratings_by_type, R.RATINGS_BY_TYPE_SQL),
     ("title_length_by_type", R.run_title_length_by_type, R.TITLE_LENGTH_BY_TYPE_SQL),
+    ("duration_by_type", R.run_duration_by_type, R.DURATION_BY_TYPE_SQL),
     ("top_genres", R.run_top_genres, R.TOP_GENRES_SQL),
     ("catalog_analysis_report", R.run_catalog_analysis_report, R.CATALOG_ANALYSIS_REPORT_SQL),
 ]
