@@ -138,51 +138,55 @@ CATALOG_FIRST_DIRECTOR_SQL = f"WITH {S.catalog_ctes()} SELECT * FROM catalog"
 def stage_metrics(titles: DataFrame) -> DataFrame:
     """The counts of each load stage as (stage, metric, value) rows, zeros included.
 
-    ``merged`` rows are counted without materialising the join: per id,
-    n show rows times max(m credits, 1).
+    Shows and credits are each counted per show id, and a full outer join of
+    the two per-id tables feeds one aggregation that yields every stage's
+    counts: ``merged`` rows (n show rows times max(m credits, 1) per id,
+    without materialising the join) and catalog rows (ids with a show row)
+    included. Credits without an id or show stay in the credit totals. Only the
+    distinct director count needs a pass of its own.
     """
     shows = shows_clean(titles)
     credits = director_credits(titles)
-    show_counts = shows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("type") == "Movie").alias("movies"),
-        F.count_if(F.col("type") == "TV Show").alias("tv_shows"),
+    per_id_shows = shows.groupBy("show_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("type") == "Movie").alias("n_movies"),
+        F.count_if(F.col("type") == "TV Show").alias("n_tv"),
     )
-    credit_counts = credits.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("director_name").alias("distinct_directors")
-    )
-    per_id_shows = shows.groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
-    per_id_credits = credits.filter(F.col("show_id").isNotNull()).groupBy("show_id").agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    per_id = per_id_shows.join(per_id_credits, "show_id", "left")
-    merged = per_id.agg(
-        F.coalesce(F.sum(F.col("n") * F.coalesce(F.col("m"), F.lit(1))), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("catalog_rows"),
-    )
-
-    def rows(df: DataFrame, stage: str, metrics: dict[str, str]) -> DataFrame:
-        return df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(stage).alias("stage"),
-                            F.lit(m).alias("metric"),
-                            F.col(c).cast("long").alias("value"),
-                        )
-                        for m, c in metrics.items()
-                    ]
-                )
-            ).alias("r")
-        ).select("r.*")
-
-    return (
-        rows(show_counts, "shows", {"rows": "rows", "movies": "movies", "tv_shows": "tv_shows"})
-        .unionByName(rows(credit_counts, "credits", {"rows": "rows", "distinct_directors": "distinct_directors"}))
-        .unionByName(rows(merged, "merged", {"rows": "rows"}))
-        .unionByName(rows(merged, "catalog", {"rows": "catalog_rows"}))
+    per_id_credits = credits.groupBy("show_id").agg(F.count(F.lit(1)).alias("m"))
+    per_id = per_id_shows.join(per_id_credits, "show_id", "full")
+
+    def total(c) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    has_show = F.col("n").isNotNull()
+    totals = per_id.agg(
+        total("n").alias("show_rows"),
+        total("n_movies").alias("movies"),
+        total("n_tv").alias("tv_shows"),
+        total("m").alias("credit_rows"),
+        total(F.when(has_show, F.col("n") * F.coalesce(F.col("m"), F.lit(1)))).alias("merged_rows"),
+        F.count_if(has_show).cast("long").alias("catalog_rows"),
     )
+    directors = credits.agg(F.count_distinct("director_name").cast("long").alias("distinct_directors"))
+
+    def rows(df: DataFrame, metrics: list[tuple[str, str, str]]) -> DataFrame:
+        entries = [
+            F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), F.col(c).alias("value"))
+            for stage, metric, c in metrics
+        ]
+        return df.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+
+    return rows(
+        totals,
+        [
+            ("shows", "rows", "show_rows"),
+            ("shows", "movies", "movies"),
+            ("shows", "tv_shows", "tv_shows"),
+            ("credits", "rows", "credit_rows"),
+            ("merged", "rows", "merged_rows"),
+            ("catalog", "rows", "catalog_rows"),
+        ],
+    ).unionByName(rows(directors, [("credits", "distinct_directors", "distinct_directors")]))
 
 
 def run_stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
