@@ -5,8 +5,8 @@ in MapReduce and Beyond", SoCC 2014) repeatedly points every node to the
 smallest node it can see. Each step is one aggregation and one join on the
 edge list, so the work per round is linear in the edges and the number of
 rounds grows only logarithmically with the graph. Edge lists are checkpointed
-every round to cut lineage; the loop's only driver-side work is the
-convergence test.
+every round to cut lineage; the driver sees only each list's count and hash
+sum, which tell when a round changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -43,8 +41,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists, whatever their order."""
+    hashed = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)")), F.bit_xor(hashed)).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
@@ -60,14 +60,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
         .distinct()
         .checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(nxt, current):
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    before, now = None, _state(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _state(current)
     # After convergence every component is a star around its smallest node.
     pointers = _both_ways(current).groupBy(F.col("src").alias(node_col)).agg(
         F.least(F.min("dst"), F.col("src")).alias("component")
