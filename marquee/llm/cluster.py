@@ -9,6 +9,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marquee.session import checkpoint_root
 
@@ -48,3 +49,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def widened(frame: DataFrame, name: str, kind: str) -> T.StructType:
+    """The table's schema with one more column, whose type is given in SQL."""
+    return T.StructType([*frame.schema.fields, T.StructField(name, T.DataType.fromDDL(kind))])
+
+
+def free_name(frame: DataFrame, wanted: str) -> str:
+    """``wanted``, or a longer name if the table has such a column already."""
+    while wanted.lower() in map(str.lower, frame.columns):
+        wanted += "_"
+    return wanted

@@ -39,7 +39,10 @@ from marquee.sources.tables import table_path
 VOCABULARY = "byte_bpe_50k.json"
 CHUNK = 512
 #: Compiled transitions that a Python worker keeps; beyond them it starts afresh.
-MOST_TRANSITIONS = 1_000_000
+MOST_TRANSITIONS = 700_000
+
+#: Pieces whose counts it keeps as well.
+REMEMBERED = 200_000
 
 # Kinds of characters. The last four are letters that can end 's 't 'm 'd 're 've 'll.
 BREAK, SPACE, BLANK, LETTER, NUMBER, OTHER, QUOTE, R_V, L, E, S_T_M_D = range(11)
@@ -136,6 +139,7 @@ class Counter:
         self.reset()
 
     def reset(self) -> None:
+        self.remembered = lru_cache(maxsize=REMEMBERED)(self.count)
         self.start: dict = {}
         self.states = {(b"", ((None, 0),)): self.start}
         self.meaning = {id(self.start): (b"", ((None, 0),))}
@@ -211,7 +215,7 @@ class Counter:
         start, end = start[real], end[real]
         pieces = texts.Words(start, end, np.searchsorted(start, block.offsets))
         _, sample, kind = np.unique(texts.fingerprints(block, pieces, texts.LINES), return_index=True, return_inverse=True)
-        sizes = [self.count(content[a:b]) for a, b in zip(start[sample].tolist(), end[sample].tolist(), strict=True)]
+        sizes = [self.remembered(content[a:b]) for a, b in zip(start[sample].tolist(), end[sample].tolist(), strict=True)]
         sums = np.append(0, np.cumsum(np.array(sizes, np.int64)[kind]))
         return total + sums[pieces.first[1:]] - sums[pieces.first[:-1]]
 

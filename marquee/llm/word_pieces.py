@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.llm.cluster import share_code
+from marquee.llm.cluster import share_code, widened
 from marquee.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -241,7 +241,7 @@ def encode(docs: DataFrame, vocab_path: str, text: str = "text", tokens: str = "
             ids = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int32))
             yield batch.append_column(tokens, ids)
 
-    return plain.mapInArrow(run, plain.schema.add(tokens, "array<int>"))
+    return plain.mapInArrow(run, widened(plain, tokens, "array<int>"))
 
 
 def round_trip(docs: DataFrame, vocab_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
