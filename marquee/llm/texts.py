@@ -137,15 +137,28 @@ def find_words(block: Block, letters: Alphabet) -> Words:
     return Words(start, np.flatnonzero(closes) + 1, np.searchsorted(start, block.offsets))
 
 
-def fingerprints(block: Block, words: Words, letters: Alphabet) -> np.ndarray:
-    """64-bit hashes of the words, the same in every process and on every machine."""
+def _sums(block: Block, letters: Alphabet) -> np.ndarray:
     size = len(block.data)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(letters.value[block.data] * _power_table(_BASE, size)[:size], out=sums[1:])
-    back = _power_table(pow(_BASE, -1, 1 << 64), size + 1)
+    return sums
+
+
+def fingerprints(block: Block, words: Words, letters: Alphabet) -> np.ndarray:
+    """64-bit hashes of the words, the same in every process and on every machine."""
+    sums = _sums(block, letters)
+    back = _power_table(pow(_BASE, -1, 1 << 64), len(sums))
     return mix((sums[words.end] - sums[words.start]) * back[words.start])
 
 
+def byte_windows(block: Block, length: int) -> np.ndarray:
+    """64-bit hashes of the ``length`` bytes from each place on, across texts."""
+    sums = _sums(block, LINES)
+    count = max(len(sums) - length, 0)
+    back = _power_table(pow(_BASE, -1, 1 << 64), len(sums))
+    return mix((sums[length:] - sums[:count]) * back[:count])
+
+
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every run of ``length`` neighbours, in order; empty if there are fewer."""
     count = len(hashes) - length + 1
