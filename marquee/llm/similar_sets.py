@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.llm import texts
-from marquee.llm.cluster import share_code, stored
+from marquee.llm.cluster import free_name, share_code, stored
 from marquee.operators.graph import connected_components
 from marquee.sources.tables import table_path
 
@@ -85,7 +85,7 @@ def _prefix_length(size: int, percent: int) -> int:
 
 
 def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: doc (its id), n shingles, set (the set's name), first (its rarest shingles)."""
+    """Per document: doc (its id), text_key (its text's xxhash64), n shingles, set (the set's name), first (its rarest shingles)."""
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, text, width))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +99,11 @@ def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             values = np.concatenate(first) if first else np.zeros(0, np.int64)
             yield pa.record_batch(
-                {"doc": batch.column(0), "n": np.array(sizes, np.int64), "set": _signed(names), "first": pa.ListArray.from_arrays(ends, values)}
+                {"doc": batch.column(0), "text_key": batch.column(2), "n": np.array(sizes, np.int64), "set": _signed(names), "first": pa.ListArray.from_arrays(ends, values)}
             )
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc"), text).mapInArrow(summarise, "doc bigint, n bigint, set bigint, first array<bigint>")
+    columns = docs.select(F.col(doc_id).cast("long").alias("doc"), text, F.xxhash64(text).alias("text_key"))
+    return columns.mapInArrow(summarise, "doc bigint, text_key bigint, n bigint, set bigint, first array<bigint>")
 
 
 def _lists(summaries: DataFrame) -> DataFrame:
@@ -184,6 +185,16 @@ def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str,
     return together.mapInArrow(compare, "src bigint, dst bigint")
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """Per document: doc, text_key, n, and component, which is equal for linked documents."""
+    share_code(docs.sparkSession)
+    summaries = stored(_summaries(docs, doc_id, text, width, percent), "shingle-sets")
+    links = stored(_links(_lists(summaries), docs, summaries, doc_id, text, width, percent).distinct(), "similar-sets")
+    nodes = links.select(F.col("src").alias("set")).union(links.select("dst")).distinct()
+    groups = connected_components(nodes, links, "set")
+    return summaries.drop("first").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest linked id).
 
@@ -193,18 +204,30 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     part like others and get the smallest id of their group, or null. Other
     columns are ignored, whatever their names.
     """
-    share_code(docs.sparkSession)
-    summaries = stored(_summaries(docs, doc_id, text, width, percent), "shingle-sets")
-    links = stored(_links(_lists(summaries), docs, summaries, doc_id, text, width, percent).distinct(), "similar-sets")
-    nodes = links.select(F.col("src").alias("set")).union(links.select("dst")).distinct()
-    groups = connected_components(nodes, links, "set")
-    rows = summaries.select("doc", "n", "set").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    rows = _grouped(docs, doc_id, text, width, percent)
     lowest = rows.filter("n > 0").groupBy("component").agg(F.min("doc").alias("lowest"))
     return rows.join(lowest, "component", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc")).alias("component_id")
     )
 
 
+def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near-copies: of each group, the one with the smallest id stays.
+
+    Documents without words all stay. Of repeated rows one stays. Rows without an
+    id go if their group has a row with one.
+    """
+    rows = _grouped(docs, doc_id, text, width, percent)
+    chosen = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_key")
+    best = rows.filter("n > 0").groupBy("component").agg(F.min(chosen).alias("best")).select("best.doc", "best.text_key")
+    best = stored(best.union(rows.filter("n = 0").select("doc", "text_key").distinct()), "kept-documents")
+    key, own = free_name(docs, "text_key"), free_name(docs, "doc_key")
+    keyed = docs.withColumns({key: F.xxhash64(text), own: F.col(doc_id).cast("long")})
+    best = best.select(F.col("doc").alias("_best_doc"), F.col("text_key").alias("_best_text"))
+    kept = keyed.join(best, (F.col(key) == F.col("_best_text")) & F.col(own).eqNullSafe(F.col("_best_doc")), "left_semi")
+    return kept.dropDuplicates([key, own]).select(*docs.columns)
+
+
 def run_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return similar_groups(spark.read.parquet(table_path(tables_dir, "documents")), width=4, percent=85)
