@@ -9,14 +9,18 @@ counts; what is avoided is repeated work:
   all sets agree on. Putting rare shingles first keeps the lists of documents
   behind each shingle short. The order comes from counts of all documents'
   shingles in a fixed number of buckets.
-* A list is skipped when all its sets also share their previous listed shingle:
-  that list has compared them already.
+* Similar sets share several of those shingles. A set that shares fewer, with
+  all others together, links with none and is left out.
+* A list is skipped when all its sets also share their previous listed shingle,
+  or when another list has the same sets: they are compared there.
 * Within a list, each set's overlaps with all others are derived from those of
   the set before it: only the shingles in which the two differ are looked up.
   Thousands of edited copies of one text thus cost little more than one.
 
-Lists of more than ``BLOCK_SETS`` sets are dealt to several tasks, a pair of
-blocks to each.
+Lists that have sets in common, directly or through other lists, are compared
+together, so that each set travels once. Where that would be too much for a
+task, lists stay apart, and those of more than ``BLOCK_SETS`` sets are dealt to
+several tasks, a pair of blocks to each.
 """
 
 from __future__ import annotations
@@ -36,7 +40,9 @@ from marquee.operators.graph import connected_components
 from marquee.sources.tables import table_path
 
 BUCKETS = 1 << 18
-BLOCK_SETS = 4096
+#: Sets that one task compares at a time, at most, and the shingles of a group of lists.
+BLOCK_SETS = 1024
+GROUP_SHINGLES = 4_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -79,9 +85,14 @@ def _bucket_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return total
 
 
+def _common(size: int) -> int:
+    """How many of their first shingles two linked sets must share, if the smaller has this size."""
+    return size * 3 // 100 + 1
+
+
 def _prefix_length(size: int, percent: int) -> int:
-    """Two sets that link and of which this is one share a shingle among so many first ones."""
-    return size - math.ceil(size * percent / 100) + 1
+    """So many first shingles of a set make sure that it shares enough of them with a linked one."""
+    return min(size, size - math.ceil(size * percent / 100) + _common(size))
 
 
 def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -106,15 +117,24 @@ def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
     return columns.mapInArrow(summarise, "doc bigint, text_key bigint, n bigint, set bigint, first array<bigint>")
 
 
-def _lists(summaries: DataFrame) -> DataFrame:
-    """The lists worth comparing, one row per shingle and set: shingle, set, members."""
-    sets = summaries.filter("n > 0").select("set", "first").dropDuplicates(["set"])
-    rows = sets.select("set", F.posexplode("first").alias("place", "shingle"))
-    of_shingle, of_set = Window.partitionBy("shingle"), Window.partitionBy("set").orderBy("place")
-    shared = rows.withColumn("members", F.count("*").over(of_shingle)).filter("members > 1")
-    chained = shared.withColumn("before", F.lag("shingle").over(of_set))
-    news = F.min("before").over(of_shingle).eqNullSafe(F.max("before").over(of_shingle)) & (F.count("before").over(of_shingle) == F.col("members"))
-    return chained.withColumn("compared", news).filter("not compared").select("shingle", "set", "members")
+def _lists(summaries: DataFrame, percent: int) -> DataFrame:
+    """The lists worth comparing, one row per shingle and set: shingle, set, n, members."""
+    sets = summaries.filter("n > 0").select("set", "n", "first").dropDuplicates(["set"])
+    rows = sets.select("set", "n", F.posexplode("first").alias("place", "shingle"))
+    of_shingle, of_set = Window.partitionBy("shingle"), Window.partitionBy("set")
+    members = F.count("*").over(of_shingle)
+    shared = rows.withColumn("members", members).filter("members > 1")
+    # The smallest set that this one can link with sets the number of shingles to share.
+    enough = F.floor(F.ceil(F.col("n") * percent / 100) * 3 / 100) + 1
+    able = shared.withColumn("held", F.count("*").over(of_set)).filter(F.col("held") >= enough)
+    again = able.withColumn("members", members).filter("members > 1")
+    chained = again.withColumn("before", F.lag("shingle").over(of_set.orderBy("place")))
+    known = F.min("before").over(of_shingle).eqNullSafe(F.max("before").over(of_shingle)) & (F.count("before").over(of_shingle) == F.col("members"))
+    fresh = chained.withColumn("compared", known).filter("not compared")
+    # Of lists with the same sets, one is enough.
+    content = F.xxhash64(F.bit_xor("set").over(of_shingle), F.min("set").over(of_shingle), "members")
+    named = fresh.withColumn("content", content)
+    return named.withColumn("chosen", F.min("shingle").over(Window.partitionBy("content"))).filter("chosen = shingle").select("shingle", "set", "n", "members")
 
 
 def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -145,13 +165,24 @@ def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Links that connect the same sets as all links do: src and dst."""
+def _units(lists: DataFrame) -> DataFrame:
+    """Which sets are compared with each other: those with the same unit."""
+    lists = stored(lists, "set-lists")
+    sets = lists.select("set").distinct()
+    groups = stored(connected_components(sets, lists.select(F.col("set").alias("src"), F.col("shingle").alias("dst")), "set"), "list-groups")
+    size = lists.select("set", "n").distinct().join(groups, "set").groupBy("component").agg(F.sum("n").alias("shingles"))
+    groups = groups.join(size, "component").withColumn("small", F.col("shingles") <= GROUP_SHINGLES)
+    together = groups.filter("small").select("set", F.col("component").alias("unit"))
     blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
     own = F.pmod(F.col("set"), blocks).cast("int")
-    dealt = lists.select("shingle", "set", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    units = dealt.select("set", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    units = stored(units, "set-lists")
+    apart = lists.join(groups.filter("not small").select("set"), "set")
+    dealt = apart.select("shingle", "set", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return together.union(dealt.select("set", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))))
+
+
+def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """Links that connect the same sets as all links do: src and dst."""
+    units = stored(_units(lists), "compared-sets")
     holders = summaries.join(units.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
     holders = stored(holders.select("doc").distinct(), "compared-documents")
 
@@ -189,7 +220,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
     """Per document: doc, text_key, n, and component, which is equal for linked documents."""
     share_code(docs.sparkSession)
     summaries = stored(_summaries(docs, doc_id, text, width, percent), "shingle-sets")
-    links = stored(_links(_lists(summaries), docs, summaries, doc_id, text, width, percent).distinct(), "similar-sets")
+    links = stored(_links(_lists(summaries, percent), docs, summaries, doc_id, text, width, percent).distinct(), "similar-sets")
     nodes = links.select(F.col("src").alias("set")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links, "set")
     return summaries.drop("first").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
