@@ -87,7 +87,7 @@ def _bucket_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
 def _common(size: int) -> int:
     """How many of their first shingles two linked sets must share, if the smaller has this size."""
-    return size * 3 // 100 + 1
+    return size * 4 // 100 + 1
 
 
 def _prefix_length(size: int, percent: int) -> int:
@@ -125,16 +125,22 @@ def _lists(summaries: DataFrame, percent: int) -> DataFrame:
     members = F.count("*").over(of_shingle)
     shared = rows.withColumn("members", members).filter("members > 1")
     # The smallest set that this one can link with sets the number of shingles to share.
-    enough = F.floor(F.ceil(F.col("n") * percent / 100) * 3 / 100) + 1
+    enough = F.floor(F.ceil(F.col("n") * percent / 100) * 4 / 100) + 1
     able = shared.withColumn("held", F.count("*").over(of_set)).filter(F.col("held") >= enough)
     again = able.withColumn("members", members).filter("members > 1")
-    chained = again.withColumn("before", F.lag("shingle").over(of_set.orderBy("place")))
+    content = F.xxhash64(F.bit_xor("set").over(of_shingle), F.min("set").over(of_shingle), "members")
+    named = again.withColumns({"content": content, "listed": F.col("members")}).withColumn("alike", F.count("*").over(Window.partitionBy("content")) / F.col("members"))
+    # Linked sets share many lists, so each may do without its last few in a common
+    # order. Lists that sets share by chance have few others like them and come last.
+    order = of_set.orderBy(F.desc("alike"), F.desc("listed"), "content", "shingle")
+    ranked = named.withColumns({"rank": F.row_number().over(order), "held": F.count("*").over(of_set)})
+    needed = ranked.filter(F.col("rank") <= F.col("held") - enough + 1).drop("members")
+    needed = needed.withColumn("members", members).filter("members > 1")
+    chained = needed.withColumn("before", F.lag("shingle").over(order))
     known = F.min("before").over(of_shingle).eqNullSafe(F.max("before").over(of_shingle)) & (F.count("before").over(of_shingle) == F.col("members"))
     fresh = chained.withColumn("compared", known).filter("not compared")
     # Of lists with the same sets, one is enough.
-    content = F.xxhash64(F.bit_xor("set").over(of_shingle), F.min("set").over(of_shingle), "members")
-    named = fresh.withColumn("content", content)
-    return named.withColumn("chosen", F.min("shingle").over(Window.partitionBy("content"))).filter("chosen = shingle").select("shingle", "set", "n", "members")
+    return fresh.withColumn("content", content).withColumn("chosen", F.min("shingle").over(Window.partitionBy("content"))).filter("chosen = shingle").select("shingle", "set", "n", "members")
 
 
 def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
