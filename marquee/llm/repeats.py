@@ -33,7 +33,7 @@ from marquee.llm import texts
 from marquee.llm.cluster import share_code, stored
 from marquee.sources.tables import table_path
 
-ANCHOR = 64
+ANCHOR = 128
 _PLACE_BITS = np.uint64(28)
 
 
@@ -108,7 +108,10 @@ def _run_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index a task's runs and return those that repeat or are disputed."""
     family = IndexFamily()
     for batch in batches:
-        family.add(*(column.to_numpy() for column in batch.columns))
+        columns = [column.to_numpy() for column in batch.columns]
+        if len(columns) == 3:  # single suffixes, which are their own anchors
+            columns = [columns[0], *columns, np.ones(batch.num_rows, np.int32)]
+        family.add(*columns)
     level = family.finish()
     if level is not None:
         found = level[level["repeated"] | level["disputed"]]
@@ -135,9 +138,8 @@ def repeated_strings(docs: DataFrame, text: str = "text", length: int = 200) ->
                     {"anchor": anchor.view(np.int64), "suffix": context.view(np.int64), "text_key": keys[block.first + own], "first": first.astype(np.int32), "n": n.astype(np.int32)}
                 )
 
-    entry = "anchor bigint, suffix bigint, text_key bigint, first int, n int"
     found_entry = "text_key bigint, first int, n int, repeated boolean, disputed boolean"
-    first_pass = keyed.mapInArrow(runs, entry).repartition("anchor").mapInArrow(_run_index, found_entry)
+    first_pass = keyed.mapInArrow(runs, "anchor bigint, suffix bigint, text_key bigint, first int, n int").repartition("anchor").mapInArrow(_run_index, found_entry)
     first_pass = stored(first_pass.groupBy("text_key", "first", "n").agg(F.max("repeated").alias("repeated"), F.max("disputed").alias("disputed")), "repeated-runs")
     disputed = first_pass.filter("disputed").groupBy("text_key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
 
@@ -153,9 +155,9 @@ def repeated_strings(docs: DataFrame, text: str = "text", length: int = 200) ->
                 place = np.repeat(first[a:b] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 own = np.repeat(own, size)
                 suffix = texts.byte_windows(block, length)[block.offsets[own] + place].view(np.int64)
-                yield pa.record_batch({"anchor": suffix, "suffix": suffix, "text_key": keys[block.first + own], "first": place.astype(np.int32), "n": np.ones(len(own), np.int32)})
+                yield pa.record_batch({"suffix": suffix, "text_key": keys[block.first + own], "first": place.astype(np.int32)})
 
-    second_pass = keyed.join(disputed, "text_key").mapInArrow(suffixes, entry).repartition("anchor").mapInArrow(_run_index, found_entry)
+    second_pass = keyed.join(disputed, "text_key").mapInArrow(suffixes, "suffix bigint, text_key bigint, first int").repartition("suffix").mapInArrow(_run_index, found_entry)
     columns = ("text_key", "first", "n")
     return first_pass.filter("repeated").select(*columns).union(second_pass.filter("repeated").select(*columns).distinct())
 
