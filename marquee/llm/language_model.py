@@ -24,8 +24,8 @@ from marquee.llm import recurrent, texts
 from marquee.llm.cluster import share_code, stored
 from marquee.sources.tables import table_path
 
-#: Words whose counts every task holds (16 bytes each).
-SHARED_WORDS = 1 << 19
+#: Words whose counts every task holds at most (24 bytes each).
+SHARED_WORDS = 1 << 18
 #: Tokens that the recurrent model's weights are fitted to, about.
 SAMPLE_TOKENS = 3_000_000
 TRAINERS, ROUNDS = 6, 2
@@ -83,7 +83,16 @@ class Lexicon:
 
 def make_lexicon(counts: DataFrame, tokens: int, distinct: int) -> tuple[Lexicon, np.ndarray]:
     """The lexicon, and how often each of the model's symbols occurs."""
-    top = counts.filter(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    others, least = counts.filter(F.col("word") != END_WORD), 0
+    # Words are taken down to a count above which at most SHARED_WORDS remain.
+    size = F.floor(8 * F.log2("n"))
+    held = 0
+    for step, kinds in others.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += kinds
+        if held > SHARED_WORDS:
+            least = step + 1
+            break
+    top = others.filter(size >= least).toArrow()
     ends = counts.filter(F.col("word") == END_WORD).agg(F.sum("n")).first()[0] or 0
     words = np.append(END_WORD, top["word"].to_numpy())
     n = np.append(ends, top["n"].to_numpy())
