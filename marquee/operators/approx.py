@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.rankings import frequency_order, top_k
+from marquee.session import share_code
 
 DEFAULT_RSD = 0.01
 DEFAULT_QUANTILE_ACCURACY = 10_000
@@ -56,6 +57,7 @@ def heavy_hitter_counts(df: DataFrame, col: str, counters: int = DEFAULT_COUNTER
     at most ``counters`` rows per partition whatever the data size or skew.
     NULL values are not counted.
     """
+    share_code(df.sparkSession)
     schema = T.StructType([T.StructField(col, T.StringType()), T.StructField("n_est", T.LongType())])
     limit = 4 * counters
 

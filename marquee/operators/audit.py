@@ -2,7 +2,7 @@
 
 Column rules live in a small control table (``load_rules``): per target table
 and column, an optional maximum length in characters and a key flag. Rules
-are configuration, so they are read to the driver (with a size guard) and
+are configuration, a few per column of a table, so they are read to the driver and
 turned into aggregate expressions; the audited data itself is scanned once,
 grouped by its key with partial aggregation, and never leaves the executors.
 """
@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 
 from marquee.functions.text import NULL_TOKENS, WHITE_SPACE_CLASS, strip_whitespace
 
-# A rule set larger than this is not configuration; refuse to pull it to the driver.
-MAX_RULES = 10_000
-
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("rule", T.StringType(), False),
@@ -45,11 +42,8 @@ def read_rules(rules: DataFrame, target_table: str) -> list[ColumnRule]:
         .select("column_name", "ordinal", "max_chars", "is_key")
         .distinct()
         .orderBy("ordinal", "column_name")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} column rules for {target_table}")
     return [ColumnRule(r.column_name, r.ordinal, r.max_chars, bool(r.is_key)) for r in rows]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_missing, null_if_missing, strip_whitespace
-from marquee.operators.cleaning import clean_show_columns, show_kept
+from marquee.operators.cleaning import SHOW_COLUMNS, clean_show_columns, show_kept
 from marquee.sources.tables import CATALOG_COLUMNS
 
 # Director name given to titles without a usable first credit.
@@ -64,29 +64,21 @@ def first_director_catalog(titles: DataFrame, keep_rec_no: bool = False) -> Data
     it is taken as the text before the first comma and no list is exploded.
     Ids without a clean record are absent.
     """
-    cleaned = clean_show_columns(titles)
-    show = F.when(show_kept(titles), F.struct(*cleaned))
-    credit = F.when(
-        ~is_missing("director"),
-        F.struct(
-            F.col("rec_no"),
-            strip_whitespace(F.substring_index("director", ",", 1)).alias("name"),
-            null_if_missing("type").alias("content_type"),
-        ),
-    )
+    # One aggregate per column, so that Spark drops those which a report doesn't use
+    # and leaves their text out of the scan.
+    shown = F.when(show_kept(titles), F.col("rec_no"))
+    credited = F.when(~is_missing("director"), F.col("rec_no"))
+    first_listed = strip_whitespace(F.substring_index("director", ",", 1))
+    cleaned = dict(zip(SHOW_COLUMNS, clean_show_columns(titles), strict=True))
     per_id = (
         titles.filter(F.col("show_id").isNotNull())
         .groupBy("show_id")
-        .agg(F.min(show).alias("show"), F.min(credit).alias("credit"))
+        .agg(
+            F.min(shown).alias("rec_no"),
+            *[F.min_by(cleaned[c], shown).alias(c) for c in CATALOG_COLUMNS[1:8]],
+            F.min_by(first_listed, credited).alias("credit_name"),
+            F.min_by(null_if_missing("type"), credited).alias("content_type"),
+        )
     )
-    out = [
-        F.col("show_id"),
-        *[F.col(f"show.{c}").alias(c) for c in CATALOG_COLUMNS[1:8]],
-        F.when(F.col("credit").isNull(), F.lit(UNKNOWN_DIRECTOR))
-        .otherwise(director_or_unknown(F.col("credit.name")))
-        .alias("director_name"),
-        F.col("credit.content_type").alias("content_type"),
-    ]
-    if keep_rec_no:
-        out.append(F.col("show.rec_no").alias("rec_no"))
-    return per_id.filter(F.col("show").isNotNull()).select(*out)
+    columns = ["show_id", *CATALOG_COLUMNS[1:8], director_or_unknown(F.col("credit_name")).alias("director_name"), "content_type"]
+    return per_id.filter(F.col("rec_no").isNotNull()).select(*columns, *(["rec_no"] if keep_rec_no else []))

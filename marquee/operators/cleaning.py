@@ -60,6 +60,10 @@ def show_kept(df: DataFrame) -> Column:
     return ~is_missing(df["show_id"]) & ~is_missing(df["title"]) & year_keep(df["release_year"])
 
 
+# Names of the columns that clean_show_columns gives, in its order.
+SHOW_COLUMNS = ("rec_no", "show_id", "type", "title", "release_year", "rating", "duration", "listed_in", "description")
+
+
 def clean_show_columns(df: DataFrame) -> list[Column]:
     """Projection of a kept record into the cleaned show columns (no filtering)."""
     return [

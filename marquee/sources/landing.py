@@ -142,7 +142,7 @@ def _decode_field(f: Column) -> Column:
     closed = f.rlike(_CLOSED_PARTS)
     inner = F.regexp_extract(f, _CLOSED_PARTS, 1)
     tail = F.regexp_extract(f, _CLOSED_PARTS, 2)
-    open_rest = F.substring(f, 2, 1 << 30)
+    open_rest = F.substr(f, F.lit(2))
     return (
         F.when(~f.startswith('"'), f)
         .when(closed, F.concat(_unquote(inner), tail))
