@@ -1,38 +1,14 @@
-"""What jobs over text collections need from the cluster: shared folders and shipped code."""
+"""Intermediate tables in the folder that the cluster shares, and their schemas."""
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee.session import checkpoint_root
 
-_PACKAGE = Path(__file__).resolve().parent.parent
-
-
-def share_code(spark: SparkSession) -> None:
-    """Send this package's source to the executors, once per Spark application.
-
-    Functions that run in Python workers are imported there by name, so the
-    workers need the package even when only the driver has it installed.
-    """
-    context = spark.sparkContext
-    if getattr(context, "_marquee_shared", False):
-        return
-    folder = os.path.realpath(tempfile.mkdtemp(prefix="marquee-code-"))
-    archive = os.path.join(folder, f"{_PACKAGE.name}.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            out.write(source, str(source.relative_to(_PACKAGE.parent)))
-    context.addPyFile(archive)
-    context._marquee_shared = True
-
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path for intermediate tables in the folder that the whole cluster shares."""

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.llm.cluster import free_name, share_code, widened
+from marquee.llm.cluster import free_name, widened
+from marquee.session import share_code
 from marquee.sources.tables import table_path
 
 SAMPLED = 8

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.llm.cluster import free_name, share_code, stored, widened
+from marquee.llm.cluster import free_name, stored, widened
+from marquee.session import share_code
 from marquee.sources.tables import table_path
 
 SYMBOLS = b"#*$%&|<>"

@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.llm import texts
-from marquee.llm.cluster import free_name, share_code, stored
+from marquee.llm.cluster import free_name, stored
 from marquee.operators.graph import connected_components
+from marquee.session import share_code
 from marquee.sources.tables import table_path
 
 BUCKETS = 1 << 18

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.cluster import new_folder, share_code, stored
+from marquee.llm.cluster import new_folder, stored
+from marquee.session import share_code
 from marquee.sources.tables import table_path
 
 #: Shorter payloads are stored with every page.
