@@ -220,16 +220,14 @@ def _marks(column: pa.Array, earlier: list[dict], phrases: Phrases | None) -> li
             left, right = np.searchsorted(phrases.phrase, pairs[1], "left"), np.searchsorted(phrases.phrase, pairs[1], "right")
             for doc, a, b in zip(pairs[0].tolist(), left.tolist(), right.tolist(), strict=True):
                 items.setdefault(doc, set()).update(phrases.items[i] for i in phrases.of_item[a:b])
+        hit = np.cumsum(steps) > 0
         for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
             before = earlier[block.first + i]
             spans = [(s["first"], s["last"]) for s in before["spans"]]
             if i in items or spans:
-                change = steps[a : b + 1].copy()
-                change[-1] = 0
+                covered = hit[a:b].copy()
                 for s, e in spans:
-                    change[s] += 1
-                    change[e] -= 1
-                covered = np.cumsum(change[: b - a]) > 0
+                    covered[s:e] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.view(np.int8), [0]])))
                 spans = [{"first": s, "last": e} for s, e in edges.reshape(-1, 2).tolist()]
             found.append({"n_words": b - a, "spans": spans, "items": sorted(items.get(i, set()) - {None} | set(before["items"]))})

@@ -35,8 +35,11 @@ MOST_PERCENT = 50
 _VARIABLE = np.uint64(1)
 
 
-def line_leaves(block: texts.Block) -> tuple[texts.Words, np.ndarray, np.ndarray]:
-    """The block's lines, their leaves in the tree, and their numbers of words."""
+def line_leaves(block: texts.Block) -> tuple[texts.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The block's lines, their leaves, their numbers of words, and whether they can be templates.
+
+    Lines that are short, or whose leading words are mostly variable fields, can't.
+    """
     lines = texts.find_words(block, texts.LINES)
     words = texts.find_words(block, texts.SPACED)
     hashes = texts.fingerprints(block, words, texts.SPACED)
@@ -45,10 +48,14 @@ def line_leaves(block: texts.Block) -> tuple[texts.Words, np.ndarray, np.ndarray
     first = np.searchsorted(words.start, lines.start)
     count = np.searchsorted(words.start, lines.end) - first
     leaf = count.astype(np.uint64)
+    variable = np.zeros(len(leaf), np.int64)
     padded = np.append(hashes, np.zeros(DEPTH, np.uint64))
     for level in range(DEPTH):
-        leaf = texts.mix(leaf + np.where(level < count, padded[first + level], 0))
-    return lines, leaf.view(np.int64), count
+        word = np.where(level < count, padded[first + level], 0)
+        variable += word == _VARIABLE
+        leaf = texts.mix(leaf + word)
+    able = (count >= LEAST_WORDS) & (2 * variable <= np.minimum(count, DEPTH))
+    return lines, leaf.view(np.int64), count, able
 
 
 def recurring_leaves(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
@@ -59,9 +66,8 @@ def recurring_leaves(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for block in texts.blocks(batch.column(1)):
-                lines, leaf, count = line_leaves(block)
-                long = count >= LEAST_WORDS
-                yield pa.record_batch({"text_key": keys[block.first + lines.text_of()[long]], "leaf": leaf[long]})
+                lines, leaf, _, able = line_leaves(block)
+                yield pa.record_batch({"text_key": keys[block.first + lines.text_of()[able]], "leaf": leaf[able]})
 
     used = stored(keyed.mapInArrow(leaves, "text_key bigint, leaf bigint").distinct(), "line-leaves")
     templates = stored(used.groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("leaf"), "line-templates")
@@ -72,7 +78,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
     """The documents without lines whose template at least ``least_texts`` different texts use.
 
     All rows and columns stay. Null and empty texts stay as they are, and so do
-    blank lines and lines of fewer than LEAST_WORDS words. If ``counts`` is given,
+    blank lines, lines of fewer than LEAST_WORDS words and lines that begin with
+    mostly variable fields. If ``counts`` is given,
     a column of that name tells how many lines each text had and lost.
     """
     share_code(docs.sparkSession)
@@ -87,13 +94,13 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
             values: dict[int, str] = {}
             amounts = np.zeros((len(column), 2), np.int64)
             for block in texts.blocks(column):
-                lines, leaf, count = line_leaves(block)
+                lines, leaf, count, able = line_leaves(block)
                 for i, (a, b) in enumerate(zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)):
                     row = block.first + i
                     amounts[row, 0] = b - a
                     if not recurring[row].is_valid:
                         continue
-                    gone = np.isin(leaf[a:b], recurring[row].values.to_numpy()) & (count[a:b] >= LEAST_WORDS)
+                    gone = np.isin(leaf[a:b], recurring[row].values.to_numpy()) & able[a:b]
                     if gone.any() and 100 * count[a:b][gone].sum() <= MOST_PERCENT * count[a:b].sum():
                         keep = np.ones(block.offsets[i + 1] - block.offsets[i], bool)
                         for start, end in zip(lines.start[a:b][gone] - block.offsets[i], lines.end[a:b][gone] - block.offsets[i], strict=True):
