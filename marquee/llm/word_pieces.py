@@ -34,7 +34,7 @@ from marquee.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Characters with Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
@@ -199,7 +199,7 @@ class Encoder:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of every text of a column, a null being an empty text."""
-        for block in texts.blocks(column, 4 * texts.BLOCK_BYTES):
+        for block in texts.blocks(column):
             words = texts.find_words(block, texts.SPACED_EXACT)
             _, sample, kind = np.unique(texts.fingerprints(block, words, texts.SPACED_EXACT), return_index=True, return_inverse=True)
             content = block.data.tobytes()
