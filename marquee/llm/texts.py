@@ -3,7 +3,7 @@
 Spark hands a task its texts in Arrow batches. The texts of a batch already lie
 end to end in one buffer, so words are found and hashed for millions of bytes
 at a time instead of one by one. Batches are taken in blocks of whole texts of
-a few megabytes, which bounds the working memory; one longer text is a block of
+half a megabyte, which bounds the working memory; one longer text is a block of
 its own.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
@@ -24,12 +24,17 @@ _powers = {step: np.ones(1, np.uint64) for step in (_BASE, pow(_BASE, -1, 1 << 6
 
 
 def _power_table(step: int, length: int) -> np.ndarray:
-    """step ** 0, 1, 2, ... modulo 2 ** 64, at least ``length`` of them."""
+    """step ** 0, 1, 2, ... modulo 2 ** 64, at least ``length`` of them.
+
+    The table for a usual block is kept; that for one very long text is not.
+    """
     table = _powers[step]
     if len(table) < length:
         table = np.full(max(length, BLOCK_BYTES + 2), step, np.uint64)
         table[0] = 1
-        _powers[step] = table = np.cumprod(table, dtype=np.uint64)
+        np.cumprod(table, out=table)
+        if length <= BLOCK_BYTES + 2:
+            _powers[step] = table
     return table
 
 

@@ -34,7 +34,7 @@ from marquee.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose tokens a Python worker remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Characters with Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
