@@ -2,15 +2,16 @@
 
 * :func:`read_csv_quoted` -- header CSV whose quoted fields may hold commas,
   doubled quotes and newlines (``multiLine``; one task per file).
-* :func:`read_csv_lines` -- one physical line per record with inferred types:
-  splittable, so large files parallelise, but a quoted newline breaks a record.
 * :func:`write_csv_export` / :func:`read_csv_export` -- a catalog export that
   reads back to exactly the same rows (whitespace kept, NULL as an empty field).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.sources.tables import CATALOG_SCHEMA
@@ -26,6 +27,8 @@ _EXPORT_OPTIONS = {
     "emptyValue": "",
     "encoding": "UTF-8",
 }
+#: Separators, quotes and line ends anywhere, or Unicode white space at either end.
+_NEEDS_QUOTES = r'(?U)[,"\n\r]|^\s|\s\z'
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -36,9 +39,11 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV one physical line per record, inferring column types (the splittable path)."""
-    return spark.read.options(header="true", inferSchema="true", mode="PERMISSIVE").csv(path)
+def _csv_field(name: str) -> Column:
+    """A column's values as CSV fields, quoted only where reading them back needs it."""
+    value = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(value, F.lit("")))
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
@@ -46,15 +51,16 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 
     Fields with a comma, quote, newline, carriage return or outer whitespace
     are quoted with inner quotes doubled; NULL is an empty unquoted field.
+    Every file begins with the header; a table without rows gives no header.
     The folder must not exist yet; nothing is deleted.
     """
-    (
-        df.write.mode("errorifexists")
-        .options(**_EXPORT_OPTIONS)
-        .option("quoteAll", "false")
-        .option("escapeQuotes", "true")
-        .csv(path)
-    )
+    names = df.columns
+    header = ",".join('"' + n.replace('"', '""') + '"' if re.search(r'[,"\s]', n) else n for n in names)
+    line = F.concat_ws(",", *[_csv_field(f"`{n.replace('`', '``')}`") for n in names])
+    # The lower 33 bits of these ids number the rows of a partition, and a partition becomes one file.
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(is_first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

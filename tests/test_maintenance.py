@@ -77,3 +77,13 @@ def test_csv_export_keeps_whitespace_quotes_and_newlines(spark, tmp_path):
     back = rows_of(read_csv_export(spark, target))
     expected = rows_of(df.withColumn("description", F.when(F.col("description") == "", None).otherwise(F.col("description"))))
     assert back == expected
+
+
+def test_csv_export_quotes_only_where_needed(spark, tmp_path):
+    from marquee.sources.csv import write_csv_export
+
+    rows = [("s1", "  padded\t", None), ("s2", 'a "b", c', "plain"), ("s3", "two\nlines", "x y")]
+    target = str(tmp_path / "raw_export")
+    write_csv_export(spark.createDataFrame(rows, "id string, title string, note string").coalesce(1), target)
+    (part,) = (tmp_path / "raw_export").glob("part-*")
+    assert part.read_text() == 'id,title,note\ns1,"  padded\t",\ns2,"a ""b"", c",plain\ns3,"two\nlines",x y\n'
