@@ -108,22 +108,24 @@ def make_lexicon(counts: DataFrame, tokens: int, distinct: int) -> tuple[Lexicon
 
 
 def fit(train: DataFrame, lexicon, frequency: np.ndarray, tokens: int) -> recurrent.Weights:
-    """Fit the recurrent model to a sample of the documents, in parallel parts."""
+    """Fit the recurrent model to a sample of the distinct texts, in parallel parts."""
     percent_of_percent = int(min(10_000, 10_000 * SAMPLE_TOKENS / max(tokens, 1)) + 1)
-    sample = stored(train.filter(F.pmod(F.xxhash64("text"), F.lit(10_000)) < percent_of_percent).select("text", F.xxhash64("text").alias("deal")), "model-sample")
+    deal = F.xxhash64("text")
+    sample = train.select("text", deal.alias("deal")).filter(F.pmod("deal", F.lit(10_000)) < percent_of_percent).dropDuplicates(["deal"])
+    sample = stored(sample.withColumn("part", F.pmod(F.shiftright("deal", 30), F.lit(TRAINERS))), "model-sample")
     weights = recurrent.initial_weights(frequency)
     for turn in range(ROUNDS):
         shared = train.sparkSession.sparkContext.broadcast(weights)
 
-        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            parts = [lexicon.value.find(tokens)[2] for batch in batches for _, tokens, _ in _tokens(batch.column(0))]
-            if parts:
-                symbols = np.concatenate(parts)
-                learnt = recurrent.train(shared.value, symbols)
-                yield pa.record_batch({"n": [len(symbols)], "weights": [np.concatenate([x.ravel() for x in learnt.values()]).tobytes()]})
+        def learn(part: pa.Table) -> pa.Table:
+            parts = [lexicon.value.find(tokens)[2] for chunk in part.column("text").chunks for _, tokens, _ in _tokens(chunk)]
+            symbols = np.concatenate(parts)
+            learnt = recurrent.train(shared.value, symbols)
+            return pa.table({"n": [len(symbols)], "weights": [np.concatenate([x.ravel() for x in learnt.values()]).tobytes()]})
 
-        part = sample.filter(F.pmod(F.shiftright("deal", 20), F.lit(ROUNDS)) == turn).repartition(TRAINERS, "deal").select("text")
-        learnt = part.mapInArrow(learn, "n bigint, weights binary").collect()
+        # One result a part, however many partitions there are.
+        dealt = sample.filter(F.pmod(F.shiftright("deal", 20), F.lit(ROUNDS)) == turn).select("part", "text").repartition(TRAINERS, "part")
+        learnt = dealt.groupBy("part").applyInArrow(learn, "n bigint, weights binary").collect()
         if learnt:
             flat = np.average([np.frombuffer(row.weights, np.float32) for row in learnt], 0, [row.n for row in learnt]).astype(np.float32)
             pieces = np.split(flat, np.cumsum([x.size for x in weights.values()])[:-1])
@@ -136,7 +138,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Both are log10-probabilities of the whole text and its end. A null or empty
     text is just an end. Rows without an id are training documents; repeated rows
-    are scored alike, and each copy counts in training. An empty table gives no rows.
+    are scored alike, and each copy adds to the word counts. An empty table gives no rows.
     """
     share_code(docs.sparkSession)
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), held_out(F.col(doc_id)).alias("held_out"))
