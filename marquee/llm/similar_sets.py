@@ -97,17 +97,28 @@ def _prefix_length(size: int, percent: int) -> int:
 
 
 def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: doc (its id), text_key (its text's xxhash64), n shingles, set (the set's name), first (its rarest shingles)."""
+    """Per document: doc (its id), text_key (its text's xxhash64), n shingles, set (the set's name), first.
+
+    ``first`` holds the set's rarest shingles, where a task meets the set for the
+    first time. It is empty for the copies that follow, so that thousands of them
+    don't travel.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, text, width))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
         for batch in batches:
             sizes, names, first = [], [], []
             for found in shingle_sets(batch.column(1), width):
-                rare = np.lexsort((found, counts.value[found & np.uint64(BUCKETS - 1)]))
+                name = _signature(found)
                 sizes.append(len(found))
-                names.append(_signature(found))
-                first.append(found[rare[: _prefix_length(len(found), percent)]].view(np.int64) if len(found) else found.view(np.int64))
+                names.append(name)
+                if name in met or not len(found):
+                    first.append(np.zeros(0, np.int64))
+                    continue
+                met.add(name)
+                rare = np.lexsort((found, counts.value[found & np.uint64(BUCKETS - 1)]))
+                first.append(found[rare[: _prefix_length(len(found), percent)]].view(np.int64))
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             values = np.concatenate(first) if first else np.zeros(0, np.int64)
             yield pa.record_batch(
@@ -120,8 +131,8 @@ def _summaries(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
 
 def _lists(summaries: DataFrame, percent: int) -> DataFrame:
     """The lists worth comparing, one row per shingle and set: shingle, set, n, members."""
-    sets = summaries.filter("n > 0").select("set", "n", "first").dropDuplicates(["set"])
-    rows = sets.select("set", "n", F.posexplode("first").alias("place", "shingle"))
+    # Copies of a set from several tasks meet at its shingles and are dropped there.
+    rows = summaries.select("set", "n", F.explode("first").alias("shingle")).repartition("shingle").distinct()
     of_shingle, of_set = Window.partitionBy("shingle"), Window.partitionBy("set")
     members = F.count("*").over(of_shingle)
     shared = rows.withColumn("members", members).filter("members > 1")
@@ -130,12 +141,18 @@ def _lists(summaries: DataFrame, percent: int) -> DataFrame:
     able = shared.withColumn("held", F.count("*").over(of_set)).filter(F.col("held") >= enough)
     again = able.withColumn("members", members).filter("members > 1")
     content = F.xxhash64(F.bit_xor("set").over(of_shingle), F.min("set").over(of_shingle), "members")
-    named = again.withColumns({"content": content, "listed": F.col("members")}).withColumn("alike", F.count("*").over(Window.partitionBy("content")) / F.col("members"))
+    named = again.withColumn("content", content)
     # Linked sets share many lists, so each may do without its last few in a common
     # order. Lists that sets share by chance have few others like them and come last.
-    order = of_set.orderBy(F.desc("alike"), F.desc("listed"), "content", "shingle")
+    # The order is one number, as all rows carry it: lists like this one, then its
+    # size, both in steps of a sixteenth of a doubling, then what it holds.
+    alike = F.count("*").over(Window.partitionBy("content")) / F.col("members")
+    alike, listed = (F.least(F.floor(16 * F.log2(x)), F.lit(1023)) for x in (alike, F.col("members")))
+    place = F.shiftrightunsigned("content", 21) - F.shiftleft(alike * 1024 + listed, 43)
+    named = named.withColumn("place", place).select("shingle", "set", "n", "place")
+    order = of_set.orderBy("place", "shingle")
     ranked = named.withColumns({"rank": F.row_number().over(order), "held": F.count("*").over(of_set)})
-    needed = ranked.filter(F.col("rank") <= F.col("held") - enough + 1).drop("members")
+    needed = ranked.filter(F.col("rank") <= F.col("held") - enough + 1)
     needed = needed.withColumn("members", members).filter("members > 1")
     chained = needed.withColumn("before", F.lag("shingle").over(order))
     known = F.min("before").over(of_shingle).eqNullSafe(F.max("before").over(of_shingle)) & (F.count("before").over(of_shingle) == F.col("members"))
