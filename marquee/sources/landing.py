@@ -285,12 +285,6 @@ def export_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Per landing file: whether its header names exactly the twelve export fields."""
-    _, headers = parse_landing_lines(lines, block_lines)
-    return header_status(lines.select("export_file").distinct(), headers)
-
-
 def header_status(files: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file of ``files``: whether its header names exactly the twelve export fields.
 
