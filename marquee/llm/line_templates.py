@@ -6,13 +6,18 @@ a variable field. What follows the leading words is variable too. A leaf is thus
 a template, and templates that many different texts use are boilerplate.
 
 Copies of a whole document share all of their lines without any being
-boilerplate. So exact copies count as one text, and a document that consists
-mostly of recurring lines keeps them: it is for document deduplication to judge.
+boilerplate; they are for document deduplication to judge. So the texts behind a
+template count only as far as they are unrelated: exact copies are one text, and
+so are texts that have a good part of their short runs of words in common, as
+edited copies do and other texts don't. Similarity is estimated from the lowest
+hashes of these runs. A few unrelated texts per template are enough to tell, so
+no text is compared with more than that few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,55 +32,129 @@ from marquee.sources.tables import table_path
 DEPTH = 6
 #: Shorter lines are never templates.
 LEAST_WORDS = 4
-#: Different texts that must use a template before it is dropped.
+#: Unrelated texts that must use a template before it is dropped.
 LEAST_TEXTS = 5
-#: Largest share of a document's words that may be dropped.
-MOST_PERCENT = 50
+#: Texts are related if they share this much of their runs of RUN_WORDS words.
+RELATED_PERCENT = 30
+#: A line of LEAST_WORDS words has at least one run.
+RUN_WORDS = LEAST_WORDS
+#: Hashes of runs that stand for a text.
+SKETCH = 64
+#: Parts in which the texts of one template are compared first.
+PARTS = 64
 
 _VARIABLE = np.uint64(1)
 
 
-def line_leaves(block: texts.Block) -> tuple[texts.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's lines, their leaves, their numbers of words, and whether they can be templates.
+@dataclass(frozen=True)
+class ParsedLines:
+    """A block's lines with their leaves, numbers of words, and whether they can be templates.
 
     Lines that are short, or whose leading words are mostly variable fields, can't.
+    ``hashes`` are those of the block's words.
     """
+
+    lines: texts.Words
+    leaf: np.ndarray
+    count: np.ndarray
+    able: np.ndarray
+    words: texts.Words
+    hashes: np.ndarray
+
+
+def parse_lines(block: texts.Block) -> ParsedLines:
     lines = texts.find_words(block, texts.LINES)
     words = texts.find_words(block, texts.SPACED)
     hashes = texts.fingerprints(block, words, texts.SPACED)
     digits = np.append(0, np.cumsum((block.data >= 48) & (block.data <= 57)))
-    hashes[digits[words.end] > digits[words.start]] = _VARIABLE
+    fields = np.where(digits[words.end] > digits[words.start], _VARIABLE, hashes)
     first = np.searchsorted(words.start, lines.start)
     count = np.searchsorted(words.start, lines.end) - first
     leaf = count.astype(np.uint64)
     variable = np.zeros(len(leaf), np.int64)
-    padded = np.append(hashes, np.zeros(DEPTH, np.uint64))
+    padded = np.append(fields, np.zeros(DEPTH, np.uint64))
     for level in range(DEPTH):
         word = np.where(level < count, padded[first + level], 0)
         variable += word == _VARIABLE
         leaf = texts.mix(leaf + word)
     able = (count >= LEAST_WORDS) & (2 * variable <= np.minimum(count, DEPTH))
-    return lines, leaf.view(np.int64), count, able
+    return ParsedLines(lines, leaf.view(np.int64), count, able, words, hashes)
+
+
+def _lists(owner: np.ndarray, size: int, values: np.ndarray) -> pa.ListArray:
+    """One list per owner from 0 to ``size`` - 1; the values are in order of their owners."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(size + 1)), pa.int32()), pa.array(values))
+
+
+def sketches(parsed: ParsedLines) -> pa.ListArray:
+    """Per text the SKETCH lowest distinct hashes of its runs of RUN_WORDS words."""
+    runs = (texts.windows(parsed.hashes, RUN_WORDS) >> np.uint64(33)).astype(np.int64)
+    owner = parsed.words.text_of()
+    inside = owner[: len(runs)] == owner[len(owner) - len(runs) :]
+    keys = np.unique(owner[: len(runs)][inside] << 31 | runs[inside])
+    owner = keys >> 31
+    low = np.arange(len(keys)) - np.searchsorted(owner, owner) < SKETCH
+    return _lists(owner[low], len(parsed.words.first) - 1, (keys[low] & 0x7FFFFFFF).astype(np.int32))
+
+
+def related(one: set[int], other: set[int]) -> bool:
+    """Whether the texts behind two sketches have RELATED_PERCENT of their runs in common."""
+    lowest = sorted(one | other)[:SKETCH]
+    return 100 * sum(x in one and x in other for x in lowest) >= RELATED_PERCENT * len(lowest)
+
+
+def unrelated_users(users: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` texts per template of which none is related to another: template, text_key, sketch.
+
+    Texts are taken in order of their keys, first within each of PARTS parts and
+    then among those that the parts kept. A template that very many texts use is
+    thus dealt to several tasks, and the result is the same however rows are dealt.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+        for batch in batches:
+            kept = []
+            for i, key in enumerate(zip(batch.column("template").to_pylist(), batch.column("part").to_pylist(), strict=True)):
+                if key != group:
+                    group, held = key, []
+                if len(held) < most:
+                    sketch = set(batch.column("sketch")[i].as_py())
+                    if not any(related(sketch, other) for other in held):
+                        held.append(sketch)
+                        kept.append(i)
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    for part in (F.pmod("text_key", F.lit(PARTS)), F.lit(0).cast("long")):
+        dealt = users.select("template", part.alias("part"), "text_key", "sketch").repartition("template", "part")
+        users = dealt.sortWithinPartitions("template", "part", "text_key").mapInArrow(pick, dealt.schema)
+    return users.drop("part")
 
 
 def recurring_leaves(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
     """Per text with recurring templates: text_key (its xxhash64) and the leaves."""
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for block in texts.blocks(batch.column(1)):
-                lines, leaf, _, able = line_leaves(block)
-                yield pa.record_batch({"text_key": keys[block.first + lines.text_of()[able]], "leaf": leaf[able]})
+                parsed = parse_lines(block)
+                leaves = _lists(parsed.lines.text_of()[parsed.able], len(block), parsed.leaf[parsed.able])
+                yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "leaves": leaves})
 
-    used = stored(keyed.mapInArrow(leaves, "text_key bigint, leaf bigint").distinct(), "line-leaves")
-    templates = stored(used.groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("leaf"), "line-templates")
-    return stored(used.join(templates, "leaf").groupBy("text_key").agg(F.collect_list("leaf").alias("leaves")), "recurring-lines")
+    parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, leaves array<bigint>"), "parsed-lines")
+    used = stored(parsed.select("text_key", F.explode("leaves").alias("template")).distinct(), "line-leaves")
+    often = used.groupBy("template").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("template")
+    users = stored(used.join(often, "template"), "line-users")
+    sketched = users.join(parsed.select("text_key", "sketch").distinct(), "text_key")
+    unrelated = unrelated_users(sketched, least_texts).groupBy("template").agg(F.count("*").alias("texts"))
+    templates = stored(unrelated.filter(F.col("texts") >= least_texts).select("template"), "line-templates")
+    return stored(users.join(templates, "template").groupBy("text_key").agg(F.collect_list("template").alias("leaves")), "recurring-lines")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int = LEAST_TEXTS, counts: str | None = None) -> DataFrame:
-    """The documents without lines whose template at least ``least_texts`` different texts use.
+    """The documents without lines whose template at least ``least_texts`` unrelated texts use.
 
     All rows and columns stay. Null and empty texts stay as they are, and so do
     blank lines, lines of fewer than LEAST_WORDS words and lines that begin with
@@ -94,14 +173,15 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
             values: dict[int, str] = {}
             amounts = np.zeros((len(column), 2), np.int64)
             for block in texts.blocks(column):
-                lines, leaf, count, able = line_leaves(block)
+                parsed = parse_lines(block)
+                lines = parsed.lines
                 for i, (a, b) in enumerate(zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)):
                     row = block.first + i
                     amounts[row, 0] = b - a
                     if not recurring[row].is_valid:
                         continue
-                    gone = np.isin(leaf[a:b], recurring[row].values.to_numpy()) & able[a:b]
-                    if gone.any() and 100 * count[a:b][gone].sum() <= MOST_PERCENT * count[a:b].sum():
+                    gone = np.isin(parsed.leaf[a:b], recurring[row].values.to_numpy()) & parsed.able[a:b]
+                    if gone.any():
                         keep = np.ones(block.offsets[i + 1] - block.offsets[i], bool)
                         for start, end in zip(lines.start[a:b][gone] - block.offsets[i], lines.end[a:b][gone] - block.offsets[i], strict=True):
                             keep[start : end + 1] = False

@@ -18,6 +18,11 @@ def sentence(draw: random.Random, size: int) -> str:
     return " ".join(draw.choice(WORDS) for _ in range(size))
 
 
+def prose(draw: random.Random, size: int) -> str:
+    """A sentence without digits, made up for the test."""
+    return sentence(draw, size).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Random documents made up for these tests: copies, edits, odd and missing texts and ids."""
@@ -123,7 +128,18 @@ def test_recurring_lines(spark):
     rows += [(20, None), (21, "Page 7 of our site, see all terms"), (22, "")]
     cut = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), counts="lines").collect()}
     assert all(cut[i].text == "\n".join(rows[i][1].split("\n")[::2]) and tuple(cut[i].lines) == (3, 1) for i in range(8))
-    assert (cut[20].text, cut[21].text, cut[22].text) == (None, rows[9][1], "")
+    assert (cut[20].text, cut[21].text, cut[22].text) == (None, "", "")
+
+
+def test_recurring_lines_go_from_short_texts_but_not_from_copies(spark):
+    draw = random.Random(4)
+    menu = prose(draw, 12)
+    rows = [(i, f"{menu}\n{prose(draw, 40 if i else 5)}") for i in range(8)]
+    copied = [prose(draw, 20) for _ in range(8)]
+    for i in range(10, 20):
+        rows.append((i, "\n".join([*copied[: i % 8], prose(draw, 20), *copied[i % 8 + 1 :]])))
+    cut = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == {i: text.split("\n")[1] if i < 10 else text for i, text in rows}
 
 
 def test_archives_round_trip(spark):
