@@ -12,6 +12,9 @@ so are texts that have a good part of their short runs of words in common, as
 edited copies do and other texts don't. Similarity is estimated from the lowest
 hashes of these runs. A few unrelated texts per template are enough to tell, so
 no text is compared with more than that few.
+
+Long lines are passages rather than templates. One that occurs again, in however
+few texts, stays only once: in the text with the lowest key among those that have it.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ DEPTH = 6
 LEAST_WORDS = 4
 #: Unrelated texts that must use a template before it is dropped.
 LEAST_TEXTS = 5
+#: Lines of more words are passages, which stay only once.
+PASSAGE_WORDS = 50
 #: Texts are related if they share this much of their runs of RUN_WORDS words.
 RELATED_PERCENT = 30
 #: A line of LEAST_WORDS words has at least one run.
@@ -51,7 +56,8 @@ class ParsedLines:
     """A block's lines with their leaves, numbers of words, and whether they can be templates.
 
     Lines that are short, or whose leading words are mostly variable fields, can't.
-    ``hashes`` are those of the block's words.
+    ``hashes`` are those of the block's words. ``passage`` is a hash of all of a
+    line's bytes, and ``long`` tells which lines are passages.
     """
 
     lines: texts.Words
@@ -60,6 +66,16 @@ class ParsedLines:
     able: np.ndarray
     words: texts.Words
     hashes: np.ndarray
+    passage: np.ndarray
+    long: np.ndarray
+
+    def again(self) -> np.ndarray:
+        """Passages that occurred earlier in the same text."""
+        places = np.flatnonzero(self.long)
+        pairs = np.stack([self.lines.text_of()[places], self.passage[places]], 1)
+        again = self.long.copy()
+        again[places[np.unique(pairs, axis=0, return_index=True)[1]]] = False
+        return again
 
 
 def parse_lines(block: texts.Block) -> ParsedLines:
@@ -78,7 +94,7 @@ def parse_lines(block: texts.Block) -> ParsedLines:
         variable += word == _VARIABLE
         leaf = texts.mix(leaf + word)
     able = (count >= LEAST_WORDS) & (2 * variable <= np.minimum(count, DEPTH))
-    return ParsedLines(lines, leaf.view(np.int64), count, able, words, hashes)
+    return ParsedLines(lines, leaf.view(np.int64), count, able, words, hashes, texts.fingerprints(block, lines, texts.LINES).view(np.int64), count > PASSAGE_WORDS)
 
 
 def _lists(owner: np.ndarray, size: int, values: np.ndarray) -> pa.ListArray:
@@ -131,8 +147,8 @@ def unrelated_users(users: DataFrame, most: int) -> DataFrame:
     return users.drop("part")
 
 
-def recurring_leaves(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
-    """Per text with recurring templates: text_key (its xxhash64) and the leaves."""
+def recurring_lines(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
+    """Per text that loses lines: text_key (its xxhash64) and marks, the lines' leaves or passages."""
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,20 +157,25 @@ def recurring_leaves(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
             for block in texts.blocks(batch.column(1)):
                 parsed = parse_lines(block)
                 leaves = _lists(parsed.lines.text_of()[parsed.able], len(block), parsed.leaf[parsed.able])
-                yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "leaves": leaves})
+                passages = _lists(parsed.lines.text_of()[parsed.long], len(block), parsed.passage[parsed.long])
+                yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "leaves": leaves, "passages": passages})
 
-    parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, leaves array<bigint>"), "parsed-lines")
+    parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, leaves array<bigint>, passages array<bigint>"), "parsed-lines")
     used = stored(parsed.select("text_key", F.explode("leaves").alias("template")).distinct(), "line-leaves")
     often = used.groupBy("template").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("template")
     users = stored(used.join(often, "template"), "line-users")
     sketched = users.join(parsed.select("text_key", "sketch").distinct(), "text_key")
     unrelated = unrelated_users(sketched, least_texts).groupBy("template").agg(F.count("*").alias("texts"))
     templates = stored(unrelated.filter(F.col("texts") >= least_texts).select("template"), "line-templates")
-    return stored(users.join(templates, "template").groupBy("text_key").agg(F.collect_list("template").alias("leaves")), "recurring-lines")
+    passages = parsed.select("text_key", F.explode("passages").alias("mark")).distinct()
+    shared = passages.groupBy("mark").agg(F.min("text_key").alias("keeper"), F.count("*").alias("texts")).filter("texts > 1")
+    elsewhere = passages.join(shared, "mark").filter("text_key != keeper").select("text_key", "mark")
+    marks = users.join(templates, "template").select("text_key", F.col("template").alias("mark")).union(elsewhere)
+    return stored(marks.groupBy("text_key").agg(F.collect_list("mark").alias("marks")), "recurring-lines")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int = LEAST_TEXTS, counts: str | None = None) -> DataFrame:
-    """The documents without lines whose template at least ``least_texts`` unrelated texts use.
+    """The documents without lines whose template at least ``least_texts`` unrelated texts use, and with each passage only once.
 
     All rows and columns stay. Null and empty texts stay as they are, and so do
     blank lines, lines of fewer than LEAST_WORDS words and lines that begin with
@@ -164,7 +185,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
     share_code(docs.sparkSession)
     key, listed = free_name(docs, "text_key"), free_name(docs, "recurring")
     counts, extra = counts or free_name(docs, "line_counts"), counts is not None
-    found = recurring_leaves(docs, text, least_texts).select(F.col("text_key").alias(key), F.col("leaves").alias(listed))
+    found = recurring_lines(docs, text, least_texts).select(F.col("text_key").alias(key), F.col("marks").alias(listed))
     joined = docs.withColumn(key, F.xxhash64(text)).join(found, key, "left").drop(key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +195,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
             amounts = np.zeros((len(column), 2), np.int64)
             for block in texts.blocks(column):
                 parsed = parse_lines(block)
-                lines = parsed.lines
+                lines, again = parsed.lines, parsed.again()
                 for i, (a, b) in enumerate(zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True)):
                     row = block.first + i
                     amounts[row, 0] = b - a
-                    if not recurring[row].is_valid:
-                        continue
-                    gone = np.isin(parsed.leaf[a:b], recurring[row].values.to_numpy()) & parsed.able[a:b]
+                    gone = again[a:b]
+                    if recurring[row].is_valid:
+                        marks = recurring[row].values.to_numpy()
+                        gone = gone | np.isin(parsed.leaf[a:b], marks) & parsed.able[a:b] | np.isin(parsed.passage[a:b], marks) & parsed.long[a:b]
                     if gone.any():
                         keep = np.ones(block.offsets[i + 1] - block.offsets[i], bool)
                         for start, end in zip(lines.start[a:b][gone] - block.offsets[i], lines.end[a:b][gone] - block.offsets[i], strict=True):

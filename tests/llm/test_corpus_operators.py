@@ -142,6 +142,15 @@ def test_recurring_lines_go_from_short_texts_but_not_from_copies(spark):
     assert cut == {i: text.split("\n")[1] if i < 10 else text for i, text in rows}
 
 
+def test_long_lines_stay_once(spark):
+    draw = random.Random(6)
+    passage = prose(draw, 60)
+    rows = [(i, f"{prose(draw, 30)}\n{passage}\n{prose(draw, 70)}\n{passage}") for i in range(2)]
+    cut = [r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert "\n".join(cut).split("\n").count(passage) == 1
+    assert all(line in "\n".join(cut) for _, text in rows for line in text.split("\n"))
+
+
 def test_archives_round_trip(spark):
     page = "é" * 60 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(5, "http://a.b/\r\nX: y", page), (2, None, page), (None, "u", page), (3, "http://[bad", None), (4, "", "\n"), (4, "", "\n")]
