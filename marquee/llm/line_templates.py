@@ -2,8 +2,9 @@
 
 Lines are parsed by a tree of fixed depth. The first level is the number of
 words, the next ones are the leading words, where a word with a digit counts as
-a variable field. What follows the leading words is variable too. A leaf is thus
-a template, and templates that many different texts use are boilerplate.
+a variable field. Within a leaf, lines are grouped with the most used line that
+has at least half of the remaining words at the same places. Such a group is a
+template, and templates that many different texts use are boilerplate.
 
 Copies of a whole document share all of their lines without any being
 boilerplate; they are for document deduplication to judge. So the texts behind a
@@ -55,6 +56,7 @@ _VARIABLE = np.uint64(1)
 class ParsedLines:
     """A block's lines with their leaves, numbers of words, and whether they can be templates.
 
+    ``shape`` is a hash of all words of a line, with variable fields all alike.
     Lines that are short, or whose leading words are mostly variable fields, can't.
     ``hashes`` are those of the block's words. ``passage`` is a hash of all of a
     line's bytes, and ``long`` tells which lines are passages.
@@ -66,6 +68,9 @@ class ParsedLines:
     able: np.ndarray
     words: texts.Words
     hashes: np.ndarray
+    shape: np.ndarray
+    #: 16 bits of each word that follows the leading ones, for lines that can be templates.
+    rest: pa.BinaryArray
     passage: np.ndarray
     long: np.ndarray
 
@@ -94,12 +99,18 @@ def parse_lines(block: texts.Block) -> ParsedLines:
         variable += word == _VARIABLE
         leaf = texts.mix(leaf + word)
     able = (count >= LEAST_WORDS) & (2 * variable <= np.minimum(count, DEPTH))
-    return ParsedLines(lines, leaf.view(np.int64), count, able, words, hashes, texts.fingerprints(block, lines, texts.LINES).view(np.int64), count > PASSAGE_WORDS)
+    place = np.arange(len(words)) - np.repeat(first, count)
+    total = np.append(np.uint64(0), np.cumsum(texts.mix(fields + texts.mix(place.astype(np.uint64)))))
+    shape = texts.mix(leaf + total[first + count] - total[first]).view(np.int64)
+    rest = (fields >> np.uint64(48)).astype(np.uint16)[(place >= DEPTH) & np.repeat(able, count)]
+    ends = np.append(0, np.cumsum(2 * np.maximum(count[able] - DEPTH, 0))).astype(np.int32)
+    rest = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(rest)])
+    return ParsedLines(lines, leaf.view(np.int64), count, able, words, hashes, shape, rest, texts.fingerprints(block, lines, texts.LINES).view(np.int64), count > PASSAGE_WORDS)
 
 
-def _lists(owner: np.ndarray, size: int, values: np.ndarray) -> pa.ListArray:
+def _lists(owner: np.ndarray, size: int, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One list per owner from 0 to ``size`` - 1; the values are in order of their owners."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(size + 1)), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(size + 1)), pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
 def sketches(parsed: ParsedLines) -> pa.ListArray:
@@ -147,8 +158,21 @@ def unrelated_users(users: DataFrame, most: int) -> DataFrame:
     return users.drop("part")
 
 
+def group_shapes(leaf: pa.Table) -> pa.Table:
+    """The template of each of a leaf's shapes, named by its most used shape."""
+    leaf = leaf.sort_by([("n", "descending"), ("shape", "ascending")])
+    shape, rest = leaf["shape"].to_numpy(), leaf["rest"].to_pylist()
+    words = np.frombuffer(b"".join(rest), np.uint16).reshape(len(rest), -1)
+    template, left = shape.copy(), np.arange(len(shape))
+    while len(left):
+        alike = 2 * (words[left] == words[left[0]]).sum(1) >= words.shape[1]
+        template[left[alike]] = shape[left[0]]
+        left = left[~alike]
+    return pa.table({"shape": shape, "template": template})
+
+
 def recurring_lines(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
-    """Per text that loses lines: text_key (its xxhash64) and marks, the lines' leaves or passages."""
+    """Per text that loses lines: text_key (its xxhash64) and marks, the lines' shapes or passages."""
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,21 +180,25 @@ def recurring_lines(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
             keys = batch.column(0).to_numpy()
             for block in texts.blocks(batch.column(1)):
                 parsed = parse_lines(block)
-                leaves = _lists(parsed.lines.text_of()[parsed.able], len(block), parsed.leaf[parsed.able])
+                owner = parsed.lines.text_of()[parsed.able]
+                columns = [pa.array(parsed.leaf[parsed.able]), pa.array(parsed.shape[parsed.able]), parsed.rest]
+                shapes = _lists(owner, len(block), pa.StructArray.from_arrays(columns, ["leaf", "shape", "rest"]))
                 passages = _lists(parsed.lines.text_of()[parsed.long], len(block), parsed.passage[parsed.long])
-                yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "leaves": leaves, "passages": passages})
-
-    parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, leaves array<bigint>, passages array<bigint>"), "parsed-lines")
-    used = stored(parsed.select("text_key", F.explode("leaves").alias("template")).distinct(), "line-leaves")
-    often = used.groupBy("template").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("template")
-    users = stored(used.join(often, "template"), "line-users")
+                yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "shapes": shapes, "passages": passages})
+
+    parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, shapes array<struct<leaf:bigint,shape:bigint,rest:binary>>, passages array<bigint>"), "parsed-lines")
+    used = stored(parsed.select("text_key", F.inline("shapes")).distinct(), "line-shapes")
+    often = used.groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("leaf")
+    shapes = used.groupBy("leaf", "shape", "rest").agg(F.count("*").alias("n")).join(often, "leaf")
+    templates = stored(shapes.groupBy("leaf").applyInArrow(group_shapes, "shape bigint, template bigint"), "line-templates")
+    users = stored(used.select("text_key", "shape").join(templates, "shape"), "line-users")
     sketched = users.join(parsed.select("text_key", "sketch").distinct(), "text_key")
     unrelated = unrelated_users(sketched, least_texts).groupBy("template").agg(F.count("*").alias("texts"))
-    templates = stored(unrelated.filter(F.col("texts") >= least_texts).select("template"), "line-templates")
+    boilerplate = stored(unrelated.filter(F.col("texts") >= least_texts).select("template"), "boilerplate")
     passages = parsed.select("text_key", F.explode("passages").alias("mark")).distinct()
     shared = passages.groupBy("mark").agg(F.min("text_key").alias("keeper"), F.count("*").alias("texts")).filter("texts > 1")
     elsewhere = passages.join(shared, "mark").filter("text_key != keeper").select("text_key", "mark")
-    marks = users.join(templates, "template").select("text_key", F.col("template").alias("mark")).union(elsewhere)
+    marks = users.join(boilerplate, "template").select("text_key", F.col("shape").alias("mark")).union(elsewhere)
     return stored(marks.groupBy("text_key").agg(F.collect_list("mark").alias("marks")), "recurring-lines")
 
 
@@ -202,7 +230,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
                     gone = again[a:b]
                     if recurring[row].is_valid:
                         marks = recurring[row].values.to_numpy()
-                        gone = gone | np.isin(parsed.leaf[a:b], marks) & parsed.able[a:b] | np.isin(parsed.passage[a:b], marks) & parsed.long[a:b]
+                        gone = gone | np.isin(parsed.shape[a:b], marks) & parsed.able[a:b] | np.isin(parsed.passage[a:b], marks) & parsed.long[a:b]
                     if gone.any():
                         keep = np.ones(block.offsets[i + 1] - block.offsets[i], bool)
                         for start, end in zip(lines.start[a:b][gone] - block.offsets[i], lines.end[a:b][gone] - block.offsets[i], strict=True):

@@ -142,6 +142,14 @@ def test_recurring_lines_go_from_short_texts_but_not_from_copies(spark):
     assert cut == {i: text.split("\n")[1] if i < 10 else text for i, text in rows}
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    draw = random.Random(7)
+    start, end = prose(draw, 6), prose(draw, 7)
+    rows = [(i, f"{start} {prose(draw, 10)}\n{prose(draw, 30)}\n{start} {prose(draw, 2)} {end}") for i in range(8)]
+    cut = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == {i: "\n".join(text.split("\n")[:2]) + "\n" for i, text in rows}
+
+
 def test_long_lines_stay_once(spark):
     draw = random.Random(6)
     passage = prose(draw, 60)
