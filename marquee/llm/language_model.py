@@ -2,8 +2,8 @@
 
 Word counts come from all training documents. The recurrent model predicts the
 most frequent words and, as one symbol, "another word", which the counts then
-resolve. Its weights are fitted to a bounded sample of the training documents:
-several tasks train on a part each, and their weights are averaged.
+resolve. Its weights are fitted to all training documents too: every task trains
+on those of its partition, and the tasks' weights are averaged after each round.
 
 Counts of the most frequent words go to every task. The other words of each
 document are looked up by a join, so the vocabulary may grow without limit.
@@ -27,9 +27,12 @@ from marquee.sources.tables import table_path
 
 #: Words whose counts every task holds at most (24 bytes each).
 SHARED_WORDS = 1 << 18
-#: Tokens that the recurrent model's weights are fitted to, about.
-SAMPLE_TOKENS = 3_000_000
-TRAINERS, ROUNDS = 6, 2
+#: Tokens that a task holds and trains on at a time, at least.
+TRAINED_TOKENS = 500_000
+#: Each round takes its share of the documents.
+ROUNDS = 2
+#: Pieces in which weights are averaged, so that no task holds all tasks' weights.
+PIECES = 64
 END_WORD = int(texts.mix(np.zeros(1, np.uint64) + np.uint64(1)).view(np.int64)[0])
 OTHER = recurrent.SYMBOLS - 1
 
@@ -107,27 +110,39 @@ def make_lexicon(counts: DataFrame, tokens: int, distinct: int) -> tuple[Lexicon
     return Lexicon(words[order], n[order], symbols[order], -np.log10(others + 0.5 * (kinds + 1))), frequency
 
 
-def fit(train: DataFrame, lexicon, frequency: np.ndarray, tokens: int) -> recurrent.Weights:
-    """Fit the recurrent model to a sample of the distinct texts, in parallel parts."""
-    percent_of_percent = int(min(10_000, 10_000 * SAMPLE_TOKENS / max(tokens, 1)) + 1)
-    deal = F.xxhash64("text")
-    sample = train.select("text", deal.alias("deal")).filter(F.pmod("deal", F.lit(10_000)) < percent_of_percent).dropDuplicates(["deal"])
-    sample = stored(sample.withColumn("part", F.pmod(F.shiftright("deal", 30), F.lit(TRAINERS))), "model-sample")
+def train_on_all(weights: recurrent.Weights, parts: Iterator[np.ndarray]) -> tuple[recurrent.Weights, int]:
+    """Train on all symbols, a bounded number at a time; returns the weights and how many symbols there were."""
+    held, size, total = [], 0, 0
+    for symbols in parts:
+        if size >= TRAINED_TOKENS:
+            weights = recurrent.train(weights, np.concatenate(held))
+            held, size = [], 0
+        held.append(symbols)
+        size += len(symbols)
+        total += len(symbols)
+    return (recurrent.train(weights, np.concatenate(held)) if held else weights), total
+
+
+def fit(train: DataFrame, lexicon, frequency: np.ndarray) -> recurrent.Weights:
+    """Fit the recurrent model to the column text of all rows, each partition by itself."""
     weights = recurrent.initial_weights(frequency)
     for turn in range(ROUNDS):
         shared = train.sparkSession.sparkContext.broadcast(weights)
 
-        def learn(part: pa.Table) -> pa.Table:
-            parts = [lexicon.value.find(tokens)[2] for chunk in part.column("text").chunks for _, tokens, _ in _tokens(chunk)]
-            symbols = np.concatenate(parts)
-            learnt = recurrent.train(shared.value, symbols)
-            return pa.table({"n": [len(symbols)], "weights": [np.concatenate([x.ravel() for x in learnt.values()]).tobytes()]})
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            learnt, n = train_on_all(shared.value, (lexicon.value.find(tokens)[2] for batch in batches for _, tokens, _ in _tokens(batch.column(0))))
+            if n:
+                pieces = np.array_split(np.concatenate([x.ravel() for x in learnt.values()]), PIECES)
+                yield pa.record_batch({"piece": np.arange(PIECES), "n": np.full(PIECES, n), "weights": pa.array([x.tobytes() for x in pieces])})
+
+        def average(piece: pa.Table) -> pa.Table:
+            mean = np.average([np.frombuffer(x.as_py(), np.float32) for x in piece["weights"]], 0, piece["n"].to_numpy())
+            return pa.table({"piece": piece["piece"][:1], "weights": [mean.astype(np.float32).tobytes()]})
 
-        # One result a part, however many partitions there are.
-        dealt = sample.filter(F.pmod(F.shiftright("deal", 20), F.lit(ROUNDS)) == turn).select("part", "text").repartition(TRAINERS, "part")
-        learnt = dealt.groupBy("part").applyInArrow(learn, "n bigint, weights binary").collect()
+        dealt = train.filter(F.pmod(F.shiftright(F.xxhash64("text"), 20), F.lit(ROUNDS)) == turn).select("text")
+        learnt = dealt.mapInArrow(learn, "piece bigint, n bigint, weights binary").groupBy("piece").applyInArrow(average, "piece bigint, weights binary").collect()
         if learnt:
-            flat = np.average([np.frombuffer(row.weights, np.float32) for row in learnt], 0, [row.n for row in learnt]).astype(np.float32)
+            flat = np.frombuffer(b"".join(row.weights for row in sorted(learnt, key=lambda row: row.piece)), np.float32)
             pieces = np.split(flat, np.cumsum([x.size for x in weights.values()])[:-1])
             weights = {name: piece.reshape(old.shape) for (name, old), piece in zip(weights.items(), pieces, strict=True)}
     return weights
@@ -148,7 +163,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     context = docs.sparkSession.sparkContext
     lexicon, frequency = make_lexicon(counts, tokens, distinct)
     lexicon = context.broadcast(lexicon)
-    weights = context.broadcast(fit(train, lexicon, frequency, tokens))
+    weights = context.broadcast(fit(train, lexicon, frequency))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40

@@ -178,6 +178,14 @@ def test_recurrent_model_learns_order():
     assert after > before / 2
 
 
+def test_all_tokens_are_trained_on(monkeypatch):
+    seen = []
+    monkeypatch.setattr(recurrent, "train", lambda weights, symbols: seen.append(symbols) or weights)
+    parts = [np.full(300_000, i) for i in range(20)]
+    assert language_model.train_on_all({}, iter(parts)) == ({}, 6_000_000)
+    assert np.array_equal(np.concatenate(seen), np.concatenate(parts)) and max(map(len, seen)) < 1_000_000
+
+
 def test_scores(docs):
     rows = language_model.score_documents(docs).collect()
     assert len(rows) == docs.count()
