@@ -26,15 +26,47 @@ from marquee.session import share_code
 from marquee.sources.tables import table_path
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Opening sentences of common license notices.
+#: Paragraphs of common license notices, each of which is looked for by itself.
 NOTICES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "apache": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
-    "cc-by": "This work is licensed under a Creative Commons Attribution International License",
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+        'The software is provided "as is", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement',
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise",
+    ),
+    "apache": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "as is" basis, without warranties or conditions of any kind',
+        "See the License for the specific language governing permissions and limitations under the License",
+    ),
+    "gpl": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose",
+        "You should have received a copy of the GNU General Public License along with this program",
+    ),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        'This software is provided by the copyright holders and contributors "as is" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed',
+        "In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential damages",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        'The software is provided "as is" and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness',
+        "In no event shall the author be liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits",
+    ),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
+    ),
+    "cc-by": (
+        "This work is licensed under a Creative Commons Attribution International License",
+        "You must give appropriate credit, provide a link to the license, and indicate if changes were made",
+    ),
 }
 
 
@@ -73,9 +105,9 @@ def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> dict[int, int
     return {int(wanted[word]): n for word, n in rows}
 
 
-def order_notices(notices: dict[str, str], counts: dict[int, int], percent: int) -> list[Notice]:
+def order_notices(notices: dict[str, tuple[str, ...]], counts: dict[int, int], percent: int) -> list[Notice]:
     found = []
-    for label, text in notices.items():
+    for label, text in ((label, text) for label, parts in notices.items() for text in parts):
         hashes = _hashes(text)
         words = sorted(set(hashes.tolist()), key=lambda w: (counts.get(w, 0), w))
         found.append(Notice(label, np.array(words, np.uint64), len(hashes), math.ceil(len(words) * percent / 100)))
@@ -113,7 +145,7 @@ def notice_matches(hashes: np.ndarray, first: np.ndarray, doc: np.ndarray, notic
 
 
 def scan_licenses(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, percent: int = 80
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, ...]] = NOTICES, percent: int = 80
 ) -> DataFrame:
     """One row per document with the places of license phrases and the labels found.
 
@@ -123,7 +155,7 @@ def scan_licenses(
     have no words. Repeated rows and null ids are kept.
     """
     share_code(docs.sparkSession)
-    vocabulary = np.unique(np.concatenate([_hashes(notice) for notice in notices.values()]))
+    vocabulary = np.unique(np.concatenate([_hashes(notice) for parts in notices.values() for notice in parts]))
     ordered = order_notices(notices, word_counts(docs, text, vocabulary), percent)
     wanted = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
 
@@ -141,7 +173,8 @@ def scan_licenses(
                 scores: dict[int, dict[str, float]] = {}
                 for notice in ordered:
                     for at, share in notice_matches(hashes, words.first, doc, notice).items():
-                        scores.setdefault(at, {})[notice.label] = share
+                        own = scores.setdefault(at, {})
+                        own[notice.label] = max(own.get(notice.label, 0.0), share)
                 for i, n_words in enumerate(np.diff(words.first).tolist()):
                     base, more = places.get(i, []), scores.get(i, {})
                     labels = {label for _, label in base}

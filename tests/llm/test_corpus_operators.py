@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marquee.llm import decontaminate, language_model, line_templates, quality, recurrent, repeats, similar_sets, web_archive
+from marquee.llm import decontaminate, language_model, licenses, line_templates, quality, recurrent, repeats, similar_sets, web_archive
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -159,6 +159,14 @@ def test_long_lines_stay_once(spark):
     assert all(line in "\n".join(cut) for _, text in rows for line in text.split("\n"))
 
 
+def test_every_paragraph_of_a_notice_names_its_license(spark):
+    parts = [(label, text) for label, paragraphs in licenses.NOTICES.items() for text in paragraphs]
+    rows = [(i, f"Some words before. {text.upper()}. And some after.") for i, (_, text) in enumerate(parts)]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(len(paragraphs) > 1 for paragraphs in licenses.NOTICES.values())
+    assert got == {i: label for i, (label, _) in enumerate(parts)}
+
+
 def test_archives_round_trip(spark):
     page = "é" * 60 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(5, "http://a.b/\r\nX: y", page), (2, None, page), (None, "u", page), (3, "http://[bad", None), (4, "", "\n"), (4, "", "\n")]

@@ -69,7 +69,7 @@ def test_token_counts_equal_library(spark):
 
 def test_license_scan(spark):
     rows = [
-        (1, "Intro. " + licenses.NOTICES["bsd"].replace("binary", "bin") + " and more"),
+        (1, "Intro. " + licenses.NOTICES["bsd"][0].replace("binary", "bin") + " and more"),
         (2, "The MIT License; the mit-license"),
         (3, None),
         (4, "mit"),
