@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import checkpoint_root
@@ -37,3 +38,17 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     while wanted.lower() in map(str.lower, frame.columns):
         wanted += "_"
     return wanted
+
+
+def numbered(frame: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """The rows with their place in ``order``, from 1, in a new column of type long.
+
+    Many tasks sort a range of the rows each. Only their numbers of rows meet in one place.
+    """
+    part, place = free_name(frame, "part"), free_name(frame, "place")
+    number = F.monotonically_increasing_id()  # its lower 33 bits count the rows of a partition
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = stored(ranges.withColumns({part: F.shiftright(number, 33), place: number.bitwiseAND((1 << 33) - 1) + 1}), "ranges")
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(part).agg(F.count("*").alias("n")).select(part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(name))
+    return ranges.join(sizes, part).withColumn(name, F.col(name) + F.col(place)).select(*frame.columns, name)
