@@ -164,11 +164,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return _clean_lines(lines)
 
 
-def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES, open_text: bool = True) -> DataFrame:
     """Every record of every landing file, the header included.
 
     Columns: export_file, rec_index (1 = header), line_no of the first line,
-    fields (decoded, in file order), unterminated.
+    fields (decoded, in file order), unterminated. A record whose quoted field never
+    closes runs to the end of its file, which may be very long. Without
+    ``open_text`` only the first line of such a record is read.
     """
     states = _materialized(_line_states(_clean_lines(lines), block_lines))
     starts = (F.col("before") == 0) & (F.col("text") != "")
@@ -197,23 +199,27 @@ def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> D
         "export_file",
         "line_no",
         "text",
-        "after",
         F.coalesce(F.col("start_in_blk"), F.col("prev_start")).alias("record_line"),
         (F.col("prev_starts") + F.col("n_starts")).alias("rec_index"),
     )
-    last_line = states.groupBy("export_file").agg(F.max_by(F.struct("line_no", "after"), "line_no").alias("last"))
-    grouped = placed.filter(F.col("record_line").isNotNull()).groupBy("export_file", "record_line").agg(
+    ends = states.groupBy("export_file").agg(
+        F.max_by("after", "line_no").alias("ends_open"), F.max(F.when(starts, F.col("line_no"))).alias("last_record")
+    )
+    is_open = (F.col("ends_open") == 1) & (F.col("record_line") == F.col("last_record"))
+    parts = placed.filter(F.col("record_line").isNotNull()).join(ends, "export_file").withColumn("unterminated", is_open)
+    if not open_text:
+        parts = parts.filter(~F.col("unterminated") | (F.col("line_no") == F.col("record_line")))
+    grouped = parts.groupBy("export_file", "record_line", "unterminated").agg(
         F.min("rec_index").alias("rec_index"),
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-        F.max("line_no").alias("end_line"),
     )
     text = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
-    records = grouped.join(last_line, "export_file").select(
+    records = grouped.select(
         "export_file",
         "rec_index",
         F.col("record_line").alias("line_no"),
         record_fields(text).alias("fields"),
-        ((F.col("end_line") == F.col("last.line_no")) & (F.col("last.after") == 1)).alias("unterminated"),
+        "unterminated",
     )
     return _materialized(records)
 
@@ -224,14 +230,16 @@ def split_header(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.filter(F.col("rec_index") > 1), headers
 
 
-def parse_landing_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+def parse_landing_lines(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, open_text: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Parse landing lines into (records, headers).
 
     records: export_file, rec_index (2 = first data record), line_no of the
     first line, fields (decoded, in file order), unterminated. headers:
     export_file, names.
     """
-    return split_header(parse_landing_records(lines, block_lines))
+    return split_header(parse_landing_records(lines, block_lines, open_text))
 
 
 def _header_ok(names: Column) -> Column:
