@@ -74,3 +74,9 @@ def split_items(c: Column | str, sep: str = ",") -> Column:
     """Split on every literal ``sep``; empty items are kept, so k separators give k+1 items."""
     escaped = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
     return F.split(_col(c), escaped, -1)
+
+
+def split_stripped(c: Column | str) -> Column:
+    """The non-empty items of a comma-separated list, without outer whitespace."""
+    joined = F.regexp_replace(strip_whitespace(c), f"{STRIP_CLASS}*+(?:,{STRIP_CLASS}*+)++", ",")
+    return F.array_remove(F.split(joined, ","), "")

@@ -10,6 +10,8 @@ grouped by its key with partial aggregation, and never leaves the executors.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +53,9 @@ def constraint_violations(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
     """One row per rule with its count of failing rows, zeros included.
 
     ``too_long`` for every column with a maximum length (length in code points;
-    NULL is never too long); for the key column ``key_missing`` (NULL keys) and
-    ``key_repeated`` (non-NULL keys minus distinct non-NULL keys).
+    NULL is never too long); for the key ``key_missing`` (NULL keys) and
+    ``key_repeated`` (non-NULL keys minus distinct non-NULL keys). Several key
+    columns make up one key, which is NULL if any of them is.
     """
     spark = df.sparkSession
     keys = [r for r in rules if r.is_key]
@@ -63,8 +66,9 @@ def constraint_violations(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
         f"_long_{i}": F.count_if(F.length(F.col(r.column_name)) > r.max_chars) for i, r in enumerate(limited)
     }
     if keys:
-        key = keys[0].column_name
-        per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *[
+        columns = [F.col(r.column_name) for r in keys]
+        key = F.when(reduce(and_, [c.isNotNull() for c in columns]), F.struct(*columns) if len(keys) > 1 else columns[0])
+        per_key = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *[
             v.alias(k) for k, v in long_flags.items()
         ])
         totals = per_key.agg(
@@ -83,11 +87,11 @@ def constraint_violations(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
         )
         for i, r in enumerate(limited)
     ]
-    for r in keys[:1]:
+    for name in [", ".join(r.column_name for r in keys)] if keys else []:
         entries.append(
             F.struct(
                 F.lit("key_missing").alias("rule"),
-                F.lit(r.column_name).alias("column_name"),
+                F.lit(name).alias("column_name"),
                 F.lit(None).cast("int").alias("max_chars"),
                 F.col("_missing").cast("long").alias("n_rows"),
             )
@@ -95,7 +99,7 @@ def constraint_violations(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
         entries.append(
             F.struct(
                 F.lit("key_repeated").alias("rule"),
-                F.lit(r.column_name).alias("column_name"),
+                F.lit(name).alias("column_name"),
                 F.lit(None).cast("int").alias("max_chars"),
                 F.col("_repeated").cast("long").alias("n_rows"),
             )
@@ -108,7 +112,8 @@ def column_null_profile(df: DataFrame, cols: tuple[str, ...], tokens: tuple[str,
 
     The counts come from one pass that unpivots the columns into
     (column_name, value) pairs and aggregates per pair first, so a value
-    repeated across many rows is shuffled once per partition.
+    repeated across many rows is shuffled once per partition. A table without
+    rows gives zeros.
     """
     pairs = df.select(
         F.explode(
@@ -117,7 +122,7 @@ def column_null_profile(df: DataFrame, cols: tuple[str, ...], tokens: tuple[str,
     ).select("p.*")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     padded = strip_whitespace(F.col("value"), WHITE_SPACE_CLASS) != F.col("value")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
         F.coalesce(
@@ -126,3 +131,6 @@ def column_null_profile(df: DataFrame, cols: tuple[str, ...], tokens: tuple[str,
         F.coalesce(F.sum(F.when(F.col("value").isNotNull() & padded, F.col("n"))), F.lit(0)).alias("n_padded"),
         F.count("value").alias("n_distinct"),
     )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in profile.columns[1:]]
+    return names.join(profile, "column_name", "left").select("column_name", *counts)

@@ -82,3 +82,12 @@ def first_director_catalog(titles: DataFrame, keep_rec_no: bool = False) -> Data
     )
     columns = ["show_id", *CATALOG_COLUMNS[1:8], director_or_unknown(F.col("credit_name")).alias("director_name"), "content_type"]
     return per_id.filter(F.col("rec_no").isNotNull()).select(*columns, *(["rec_no"] if keep_rec_no else []))
+
+
+def first_show_records(titles: DataFrame, *fields: str) -> DataFrame:
+    """Per show_id of the catalog, ``fields`` as exported by the record that its row came from.
+
+    That is the id's first clean show record, so there is one row per catalog row.
+    """
+    first = F.min_by(F.struct(*fields), "rec_no").alias("record")
+    return titles.filter(show_kept(titles)).groupBy("show_id").agg(first).select("show_id", "record.*")

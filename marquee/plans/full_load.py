@@ -23,7 +23,7 @@ from marquee.operators.cleaning import (
     shows_rejects,
 )
 from marquee.operators.credits import director_credits, director_items_exploded
-from marquee.sources.catalog_store import DEFAULT_NAMESPACE, PublishResult, publish_checked, write_version
+from marquee.sources.catalog_store import DEFAULT_NAMESPACE, PublishResult, publish_checked, replace_table, write_version
 from marquee.sources.tables import EXPORT_FIELDS, read_table, read_titles
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,8 @@ SHOWS_CLEAN_SQL = f"SELECT {S.clean_show_select()} FROM titles WHERE {S.kept_sho
 
 
 def run_shows_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the cleaning drops, each with its first failing reason."""
-    return shows_rejects(read_titles(spark, tables_dir))
+    """Store the records that the cleaning drops, each with its first failing reason, and return them."""
+    return replace_table(shows_rejects(read_titles(spark, tables_dir)), "rejected_shows")
 
 
 SHOWS_REJECTS_SQL = f"""

@@ -16,7 +16,8 @@ from marquee.functions import sql_text as S
 from marquee.functions.text import null_if_missing
 from marquee.operators.audit import read_rules
 from marquee.operators.cleaning import clean_light
-from marquee.sources.catalog_store import DEFAULT_NAMESPACE, PublishResult, publish_checked
+from marquee.plans.profiles import raw_profile
+from marquee.sources.catalog_store import DEFAULT_NAMESPACE, PublishResult, publish_checked, write_version
 from marquee.sources.tables import LIGHT_COLUMNS, read_table, read_titles
 
 
@@ -55,9 +56,12 @@ QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY rec_no) = 1
 def catalog_light_load(
     spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE, table: str = "catalog_light"
 ) -> PublishResult:
-    """Build the light catalog, audit it against its rules and publish it all-or-nothing."""
+    """Build the light catalog, audit it against its rules and publish it all-or-nothing.
+
+    All records without an id make up one row, which doesn't stop it.
+    """
     rules = read_rules(read_table(spark, tables_dir, "load_rules"), "catalog_light")
-    return publish_checked(light_catalog(read_titles(spark, tables_dir)), table, rules, namespace)
+    return publish_checked(light_catalog(read_titles(spark, tables_dir)), table, rules, namespace, keyless_rows=1)
 
 
 def run_catalog_light_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +89,36 @@ SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS total,
        coalesce(list({'type': type, 'count': count} ORDER BY type ASC NULLS FIRST), []) AS by_type
 FROM (SELECT type, count(*) AS count FROM light_shows GROUP BY type)
 """
+
+
+def weekly_light_refresh(
+    spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE, table: str = "catalog_light"
+) -> DataFrame:
+    """Profile the raw export, run the light load, then summarise the light catalog that is current afterwards.
+
+    The profile is stored as a new version of ``<table>_raw_profile``. If the load
+    is refused, the previously loaded table is summarised.
+    """
+    write_version(raw_profile(read_titles(spark, tables_dir)), namespace, f"{table}_raw_profile")
+    result = catalog_light_load(spark, tables_dir, namespace, table)
+    return type_summary(spark.table(f"{namespace}.{result.version}") if result.published else read_table(spark, tables_dir, "light_shows"))
+
+
+def run_weekly_light_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly entry point of the light catalog."""
+    return weekly_light_refresh(spark, tables_dir)
+
+
+_LIGHT_RULES_SQL = " OR ".join(
+    f"length({c}) > (SELECT any_value(max_chars) FROM load_rules WHERE target_table = 'catalog_light' AND column_name = '{c}')" for c in LIGHT_COLUMNS
+)
+WEEKLY_LIGHT_REFRESH_SQL = f"""
+WITH built AS ({LIGHT_CATALOG_SQL}),
+refused AS (SELECT count(*) > 0 AS is_refused FROM built WHERE {_LIGHT_RULES_SQL}),
+current AS (
+  SELECT type FROM built, refused WHERE NOT is_refused UNION ALL SELECT type FROM light_shows, refused WHERE is_refused
+)
+SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS total,
+       coalesce(list({{'type': type, 'count': count}} ORDER BY type ASC NULLS FIRST), []) AS by_type
+FROM (SELECT type, count(*) AS count FROM current GROUP BY type)
+"""

@@ -9,12 +9,12 @@ NULL last, which also settles ties at a top-k cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import sql_text as S
 from marquee.functions.labels import percent_label, share_percent, share_tenths, thousands_label
-from marquee.operators.catalog import UNKNOWN_DIRECTOR
+from marquee.operators.catalog import UNKNOWN_DIRECTOR, first_show_records
 from marquee.operators.cleaning import UNKNOWN_GENRE, shows_clean
 from marquee.operators.credits import director_credits
 from marquee.operators.rankings import frequency_order, number_small, top_k, top_k_per_group, value_counts
@@ -458,3 +458,53 @@ FROM (
   FROM (SELECT type, count(*) AS n_titles FROM loaded_shows GROUP BY type)
 )
 """
+
+
+# --------------------------------------------------------------------- growth
+
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december")
+_WRITTEN_DATE = f"(?i)^({'|'.join(MONTHS)}) ([0-9]{{1,2}}), ([0-9]{{4}})$"
+_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def date_added(text: Column) -> Column:
+    """The date written as ``July 4, 2013`` or ``2013-07-04``; NULL for other texts and days that don't exist."""
+    text = strip_whitespace(text)
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(F.regexp_extract(text, _WRITTEN_DATE, 1)))
+    day, year = F.regexp_extract(text, _WRITTEN_DATE, 2), F.regexp_extract(text, _WRITTEN_DATE, 3)
+    written = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(text.rlike(_WRITTEN_DATE), written).when(text.rlike(_ISO_DATE), text).try_cast("date")
+
+
+def titles_added_by_month(titles: DataFrame) -> DataFrame:
+    """Catalog titles added to the service per calendar month, with the running total.
+
+    Months without titles are absent. Titles without a readable date make up one row
+    without month and total. The running total goes over one row per month.
+    """
+    month = F.trunc(date_added(F.col("date_added")), "month").alias("month")
+    counts = first_show_records(titles, "date_added").groupBy(month).agg(F.count("*").alias("n_titles"))
+    so_far = F.sum(F.when(F.col("month").isNotNull(), F.col("n_titles"))).over(Window.orderBy(F.col("month").asc_nulls_first()))
+    return counts.withColumn("n_total", so_far)
+
+
+def run_titles_added_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of the catalog by the date on which titles were added."""
+    return titles_added_by_month(read_titles(spark, tables_dir))
+
+
+TITLES_ADDED_BY_MONTH_SQL = f"""
+WITH first AS (
+  SELECT {S.strip('date_added')} AS d FROM titles WHERE {S.kept_show()}
+  QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY rec_no) = 1
+),
+dated AS (
+  SELECT CASE WHEN regexp_matches(d, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_cast(d AS DATE)
+              WHEN regexp_matches(d, '^[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}$') THEN try_strptime(d, '%B %d, %Y')::DATE END AS day
+  FROM first
+),
+counts AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS n_titles FROM dated GROUP BY 1)
+SELECT month, n_titles,
+       CASE WHEN month IS NOT NULL THEN CAST(sum(n_titles) FILTER (month IS NOT NULL) OVER (ORDER BY month NULLS FIRST) AS BIGINT) END AS n_total
+FROM counts
+"""
