@@ -52,3 +52,28 @@ def numbered(frame: DataFrame, order: list[Column], name: str) -> DataFrame:
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     sizes = ranges.groupBy(part).agg(F.count("*").alias("n")).select(part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(name))
     return ranges.join(sizes, part).withColumn(name, F.col(name) + F.col(place)).select(*frame.columns, name)
+
+
+#: Rows of 64 bits that sum up a table's keys.
+SUMMARY_ROWS = 1 << 17
+
+
+def split_by_key(frame: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key certainly isn't.
+
+    Only the former need to be shuffled for a join with the keys' table. The keys, of type
+    long, are summed up in a bitmap of 1 MB, whatever their number. With very many keys
+    it lets more rows through, but never holds one back.
+    """
+    word, bits = free_name(frame, "word"), free_name(frame, "bits")
+
+    def slot(column: str) -> tuple[Column, Column]:
+        place = F.pmod(F.coalesce(column, F.lit(0)), F.lit(SUMMARY_ROWS * 64))
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+    own_word, own_bit = slot(keys.columns[0])
+    summary = keys.select(own_word.alias(word), own_bit.alias(bits)).groupBy(word).agg(F.bit_or(bits).alias(bits))
+    wanted, bit = slot(key)
+    found = frame.withColumn(word, wanted).join(F.broadcast(summary), word, "left")
+    hit = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    return found.filter(hit).select(*frame.columns), found.filter(~hit).select(*frame.columns)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.llm.cluster import free_name, stored, widened
+from marquee.llm.cluster import free_name, split_by_key, stored, widened
 from marquee.session import share_code
 from marquee.sources.tables import table_path
 
@@ -187,12 +187,16 @@ def recurring_lines(docs: DataFrame, text: str, least_texts: int) -> DataFrame:
                 yield pa.record_batch({"text_key": keys[block.first : block.first + len(block)], "sketch": sketches(parsed), "shapes": shapes, "passages": passages})
 
     parsed = stored(keyed.mapInArrow(parse, "text_key bigint, sketch array<int>, shapes array<struct<leaf:bigint,shape:bigint,rest:binary>>, passages array<bigint>"), "parsed-lines")
-    used = stored(parsed.select("text_key", F.inline("shapes")).distinct(), "line-shapes")
+    lines = parsed.select("text_key", F.inline("shapes"))
+    again = stored(lines.groupBy("leaf").agg(F.count("*").alias("lines")).filter(F.col("lines") >= least_texts).select("leaf"), "recurring-leaves")
+    used = stored(split_by_key(lines, "leaf", again)[0].join(again, "leaf", "left_semi").distinct(), "line-shapes")
     often = used.groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("leaf")
     shapes = used.groupBy("leaf", "shape", "rest").agg(F.count("*").alias("n")).join(often, "leaf")
     templates = stored(shapes.groupBy("leaf").applyInArrow(group_shapes, "shape bigint, template bigint"), "line-templates")
     users = stored(used.select("text_key", "shape").join(templates, "shape"), "line-users")
-    sketched = users.join(parsed.select("text_key", "sketch").distinct(), "text_key")
+    enough = users.groupBy("template").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least_texts).select("template")
+    asked = stored(users.join(enough, "template").select("text_key", "template").distinct(), "template-users")
+    sketched = split_by_key(parsed.select("text_key", "sketch"), "text_key", asked)[0].distinct().join(asked, "text_key")
     unrelated = unrelated_users(sketched, least_texts).groupBy("template").agg(F.count("*").alias("texts"))
     boilerplate = stored(unrelated.filter(F.col("texts") >= least_texts).select("template"), "boilerplate")
     passages = parsed.select("text_key", F.explode("passages").alias("mark")).distinct()
@@ -214,7 +218,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_texts: int =
     key, listed = free_name(docs, "text_key"), free_name(docs, "recurring")
     counts, extra = counts or free_name(docs, "line_counts"), counts is not None
     found = recurring_lines(docs, text, least_texts).select(F.col("text_key").alias(key), F.col("marks").alias(listed))
-    joined = docs.withColumn(key, F.xxhash64(text)).join(found, key, "left").drop(key)
+    losing, whole = split_by_key(docs.withColumn(key, F.xxhash64(text)), key, found)
+    joined = losing.join(found.hint("shuffle_hash"), key, "left").unionByName(whole.withColumn(listed, F.lit(None).cast("array<bigint>"))).drop(key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
