@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.llm import texts
-from marquee.llm.cluster import free_name, stored
+from marquee.llm.cluster import free_name, split_by_key, stored
 from marquee.operators.graph import connected_components
 from marquee.session import share_code
 from marquee.sources.tables import table_path
@@ -215,7 +215,8 @@ def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str,
             found = list(shingle_sets(batch.column(0), width))
             yield pa.record_batch({"set": _signed([_signature(x) for x in found]), "shingles": pa.array([x.tobytes() for x in found], pa.binary())})
 
-    kept = docs.select(F.col(doc_id).cast("long").alias("doc"), text).join(holders.withColumnRenamed("doc", "held"), F.col("doc").eqNullSafe(F.col("held")), "left_semi")
+    likely, _ = split_by_key(docs.select(F.col(doc_id).cast("long").alias("doc"), text), "doc", holders)
+    kept = likely.join(holders.withColumnRenamed("doc", "held"), F.col("doc").eqNullSafe(F.col("held")), "left_semi")
     full = kept.select(text).mapInArrow(unfold, "set bigint, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,14 +274,19 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     id go if their group has a row with one.
     """
     rows = _grouped(docs, doc_id, text, width, percent)
+    same = rows.groupBy("doc", "text_key", "component", "n").agg(F.count("*").alias("copies"))
     chosen = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_key")
-    best = rows.filter("n > 0").groupBy("component").agg(F.min(chosen).alias("best")).select("best.doc", "best.text_key")
-    best = stored(best.union(rows.filter("n = 0").select("doc", "text_key").distinct()), "kept-documents")
-    key, own = free_name(docs, "text_key"), free_name(docs, "doc_key")
-    keyed = docs.withColumns({key: F.xxhash64(text), own: F.col(doc_id).cast("long")})
-    best = best.select(F.col("doc").alias("_best_doc"), F.col("text_key").alias("_best_text"))
-    kept = keyed.join(best, (F.col(key) == F.col("_best_text")) & F.col(own).eqNullSafe(F.col("_best_doc")), "left_semi")
-    return kept.dropDuplicates([key, own]).select(*docs.columns)
+    best = same.groupBy("component").agg(F.min(chosen).alias("best"))
+    stays = (F.col("n") == 0) | (F.col("best.doc").eqNullSafe(F.col("doc")) & (F.col("best.text_key") == F.col("text_key")))
+    judged = same.join(best, "component").withColumn("stays", stays).filter("not stays or copies > 1").select("text_key", "doc", "stays")
+    key, own, other_key, other = (free_name(docs, name) for name in ("text_key", "doc_key", "judged_text", "judged_doc"))
+    judged = stored(judged.withColumnsRenamed({"text_key": other_key, "doc": other}), "judged-documents")
+    # Most texts have no copy and needn't be shuffled.
+    suspects, kept = split_by_key(docs.withColumns({key: F.xxhash64(text), own: F.col(doc_id).cast("long")}), key, judged)
+    same_row = (F.col(key) == F.col(other_key)) & F.col(own).eqNullSafe(F.col(other))
+    single = suspects.join(judged, same_row, "left_anti")
+    repeated = suspects.join(judged.filter("stays"), same_row, "left_semi").dropDuplicates([key, own])
+    return kept.unionByName(single).unionByName(repeated).select(*docs.columns)
 
 
 def run_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
