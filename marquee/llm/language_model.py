@@ -124,8 +124,12 @@ def train_on_all(weights: recurrent.Weights, parts: Iterator[np.ndarray]) -> tup
 
 
 def fit(train: DataFrame, lexicon, frequency: np.ndarray) -> recurrent.Weights:
-    """Fit the recurrent model to the column text of all rows, each partition by itself."""
+    """Fit the recurrent model to the column text of all rows, each partition by itself.
+
+    Small partitions are joined, as little can be learnt from a few texts alone.
+    """
     weights = recurrent.initial_weights(frequency)
+    train = train.coalesce(max(int(frequency.sum()) // TRAINED_TOKENS, 1))
     for turn in range(ROUNDS):
         shared = train.sparkSession.sparkContext.broadcast(weights)
 
@@ -135,12 +139,8 @@ def fit(train: DataFrame, lexicon, frequency: np.ndarray) -> recurrent.Weights:
                 pieces = np.array_split(np.concatenate([x.ravel() for x in learnt.values()]), PIECES)
                 yield pa.record_batch({"piece": np.arange(PIECES), "n": np.full(PIECES, n), "weights": pa.array([x.tobytes() for x in pieces])})
 
-        def average(piece: pa.Table) -> pa.Table:
-            mean = np.average([np.frombuffer(x.as_py(), np.float32) for x in piece["weights"]], 0, piece["n"].to_numpy())
-            return pa.table({"piece": piece["piece"][:1], "weights": [mean.astype(np.float32).tobytes()]})
-
         dealt = train.filter(F.pmod(F.shiftright(F.xxhash64("text"), 20), F.lit(ROUNDS)) == turn).select("text")
-        learnt = dealt.mapInArrow(learn, "piece bigint, n bigint, weights binary").groupBy("piece").applyInArrow(average, "piece bigint, weights binary").collect()
+        learnt = dealt.mapInArrow(learn, "piece bigint, n bigint, weights binary").repartition(PIECES, "piece").mapInArrow(average, "piece bigint, weights binary").collect()
         if learnt:
             flat = np.frombuffer(b"".join(row.weights for row in sorted(learnt, key=lambda row: row.piece)), np.float32)
             pieces = np.split(flat, np.cumsum([x.size for x in weights.values()])[:-1])
@@ -148,12 +148,25 @@ def fit(train: DataFrame, lexicon, frequency: np.ndarray) -> recurrent.Weights:
     return weights
 
 
+def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of each piece of the weights, by the tokens behind it, one batch at a time."""
+    total: dict[int, np.ndarray] = {}
+    tokens: dict[int, int] = {}
+    for batch in batches:
+        for piece, n, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            total[piece] = total.get(piece, 0) + n * np.frombuffer(weights, np.float32).astype(float)
+            tokens[piece] = tokens.get(piece, 0) + n
+    means = [(total[k] / tokens[k]).astype(np.float32).tobytes() for k in total]
+    yield pa.record_batch({"piece": pa.array(total, pa.int64()), "weights": pa.array(means, pa.binary())})
+
+
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with its base score by word counts and the model's score.
 
     Both are log10-probabilities of the whole text and its end. A null or empty
     text is just an end. Rows without an id are training documents; repeated rows
     are scored alike, and each copy adds to the word counts. An empty table gives no rows.
+    The model's scores, not the base scores, depend slightly on how rows are dealt to tasks.
     """
     share_code(docs.sparkSession)
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), held_out(F.col(doc_id)).alias("held_out"))

@@ -127,11 +127,12 @@ def judge(measured: DataFrame, limits: DataFrame, counts: str, lang: str, source
     The limits were stored with their size, so Spark broadcasts them if they are
     small; otherwise adaptive execution splits the rows of a very large group.
     """
-    limits = limits.select(*(F.col(x).alias(f"_limits_{x}") for x in limits.columns))
-    joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("_limits_lang")) & F.col(source).eqNullSafe(F.col("_limits_source")), "left")
+    names = {x: free_name(measured, f"limits_{x}") for x in limits.columns}
+    limits = limits.withColumnsRenamed(names)
+    joined = measured.join(limits, F.col(lang).eqNullSafe(F.col(names["lang"])) & F.col(source).eqNullSafe(F.col(names["source"])), "left")
     fits = F.lit(True)
     for name, value in _measures(F.col(counts)).items():
-        fits &= value.between(F.col(f"_limits_limits.{name}.low"), F.col(f"_limits_limits.{name}.high"))
+        fits &= value.between(F.col(names["limits"])[name]["low"], F.col(names["limits"])[name]["high"])
     verdict = ~base_failed(F.col(counts)) & F.coalesce(fits, F.lit(True))
     return joined.withColumn(kept, verdict).drop(*limits.columns)
 
@@ -151,7 +152,10 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
 
 
 def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source", reach: float = 3.0) -> DataFrame:
-    """One row per document with its counts, whether the base rules fail, and the verdict."""
+    """One row per document with its counts, whether the base rules fail, and the verdict.
+
+    Null and empty texts have no words and fail.
+    """
     share_code(docs.sparkSession)
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source"))
     measured = stored(with_counts(narrow, "text", "counts").drop("text"), "quality-counts")

@@ -92,16 +92,22 @@ def _gradients(w: Weights, symbols: np.ndarray, state: np.ndarray) -> tuple[Weig
 
 
 def train(weights: Weights, symbols: np.ndarray, rate: float = 0.01) -> Weights:
-    """One pass of truncated backpropagation over documents laid end to end (Adam steps)."""
+    """One pass of truncated backpropagation over documents laid end to end (Adam steps).
+
+    They are read in up to STREAMS streams side by side. Every symbol is predicted; the
+    last stream is filled up from the beginning.
+    """
     w = {name: value.copy() for name, value in weights.items()}
-    length = len(symbols) // STREAMS
-    if length <= WINDOW:
+    if not len(symbols):
         return w
-    streams = symbols[: length * STREAMS].reshape(STREAMS, length).T
+    count = min(STREAMS, -(-len(symbols) // WINDOW))
+    length = -(-len(symbols) // count)
+    filled = np.append(END, np.resize(symbols, count * length))
+    streams = np.stack([filled[k * length : (k + 1) * length + 1] for k in range(count)], 1)
     mean = {name: np.zeros_like(value) for name, value in w.items()}
     square = {name: np.zeros_like(value) for name, value in w.items()}
-    state = np.zeros((STREAMS, HIDDEN), np.float32)
-    updates = (length - 1) // WINDOW
+    state = np.zeros((count, HIDDEN), np.float32)
+    updates = -(-length // WINDOW)
     for k in range(updates):
         found, state = _gradients(w, streams[k * WINDOW : (k + 1) * WINDOW + 1], state)
         step = rate * (1 - k / updates) * np.sqrt(1 - 0.99 ** (k + 1)) / (1 - 0.9 ** (k + 1))
