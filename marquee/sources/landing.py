@@ -50,18 +50,15 @@ REJECT_FIELD_COUNT = "field_count"
 REJECT_MISSING_ID = "missing_show_id"
 
 
+def clean_text() -> Column:
+    """A line's text without one trailing CR, and without a BOM on line 1."""
+    no_cr = F.regexp_replace("line", r"\r\z", "")
+    return F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, r"\A\x{FEFF}", "")).otherwise(no_cr)
+
+
 def _clean_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no); one trailing CR dropped, a BOM dropped from line 1."""
-    text = F.col("line")
-    no_cr = F.when(text.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(text)
-    no_bom = F.when(
-        (F.col("line_no") == 1) & F.col("_l").startswith("\ufeff"), F.expr("substring(_l, 2)")
-    ).otherwise(F.col("_l"))
-    return (
-        lines.dropDuplicates(["export_file", "line_no"])
-        .select("export_file", "line_no", no_cr.alias("_l"))
-        .select("export_file", "line_no", no_bom.alias("text"))
-    )
+    """One row per (file, line_no) with its clean text."""
+    return lines.dropDuplicates(["export_file", "line_no"]).select("export_file", "line_no", clean_text().alias("text"))
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -159,11 +156,6 @@ def record_fields(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_RECORD_FIELD), 1), _decode_field)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Landing lines as (export_file, line_no, text): copies dropped, CR and BOM removed."""
-    return _clean_lines(lines)
-
-
 def parse_landing_records(lines: DataFrame, block_lines: int = BLOCK_LINES, open_text: bool = True) -> DataFrame:
     """Every record of every landing file, the header included.
 

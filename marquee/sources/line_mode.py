@@ -13,16 +13,17 @@ nothing is scanned in file order. It behaves like Spark's CSV reader with
 * each field's type is the narrowest of int, bigint, double and boolean that
   every non-NULL value fits, else string (a field with no value is string).
 
-Inference takes one aggregation over all lines, as Spark's own inference takes
-a pass over the file; only a single row of per-field bounds reaches the driver.
+Lines are split into fields once. The same pass writes the fields and observes the
+kinds of their values; only a single row of per-field bounds reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marquee.sources.landing import clean_lines, field_at, header_positions, record_fields
+from marquee.session import checkpoint_root
+from marquee.sources.landing import clean_text, field_at, header_positions, record_fields
 from marquee.sources.tables import EXPORT_FIELDS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -48,18 +49,17 @@ def _kind(value: Column) -> Column:
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
-    """Per data line: export_file, line_no, the twelve fields as text, and _corrupt_record."""
-    clean = clean_lines(lines).filter(F.trim("text") != "")
-    split = clean.select("export_file", "line_no", "text", record_fields(F.col("text")).alias("fields"))
-    first = split.groupBy("export_file").agg(F.min_by(F.struct("line_no", "fields"), "line_no").alias("h"))
-    headers = first.select(
-        "export_file",
-        F.col("h.line_no").alias("header_line"),
-        F.size("h.fields").alias("n_names"),
-        header_positions(F.col("h.fields")).alias("pos"),
-    )
-    data = split.join(headers, "export_file").filter(F.col("line_no") > F.col("header_line"))
-    return data.select(
+    """Per data line: export_file, line_no, the twelve fields as text, and _corrupt_record.
+
+    A repeated line is a repeated record.
+    """
+    clean = lines.select("export_file", "line_no", clean_text().alias("text")).filter(F.trim("text") != "")
+    first = clean.groupBy("export_file").agg(F.min("line_no").alias("header_line"), F.min_by("text", "line_no").alias("header"))
+    names = record_fields(F.col("header"))
+    headers = first.select("export_file", "header_line", F.size(names).alias("n_names"), header_positions(names).alias("pos"))
+    data = clean.join(headers, "export_file").filter(F.col("line_no") > F.col("header_line"))
+    split = data.select("export_file", "line_no", "text", "n_names", "pos", record_fields(F.col("text")).alias("fields"))
+    return split.select(
         "export_file",
         "line_no",
         *[field_at(F.col("fields"), F.col(f"pos.{n}")).alias(n) for n in EXPORT_FIELDS],
@@ -67,21 +67,23 @@ def line_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(fields: DataFrame, columns: tuple[str, ...] = EXPORT_FIELDS) -> dict[str, str]:
-    """The narrowest type every non-NULL value of each column fits, by one aggregation."""
-    kinds = fields.select(*[F.when(F.col(c).isNotNull(), _kind(F.col(c))).alias(c) for c in columns])
-    bounds = kinds.agg(*[F.min(c).alias(f"{c}__lo") for c in columns], *[F.max(c).alias(f"{c}__hi") for c in columns])
-    row = bounds.first()
+def with_types(fields: DataFrame, columns: tuple[str, ...] = EXPORT_FIELDS) -> tuple[DataFrame, dict[str, str]]:
+    """The fields, computed once, and the narrowest type that every non-NULL value of each column fits."""
+    seen = Observation()
+    kinds = {c: F.when(F.col(c).isNotNull(), _kind(F.col(c))) for c in columns}
+    checkpoint_root(fields.sparkSession)
+    fields = fields.observe(seen, *[f(k).alias(f"{c} {n}") for c, k in kinds.items() for n, f in (("low", F.min), ("high", F.max))]).checkpoint()
+    row = seen.get
     types = {}
     for c in columns:
-        lo, hi = row[f"{c}__lo"], row[f"{c}__hi"]
-        if hi is None or hi == 4:
+        low, high = row.get(f"{c} low"), row.get(f"{c} high")
+        if high is None or high == 4:
             types[c] = "string"
-        elif hi <= 2:
-            types[c] = _KINDS[hi]
+        elif high <= 2:
+            types[c] = _KINDS[high]
         else:
-            types[c] = "boolean" if lo == 3 else "string"
-    return types
+            types[c] = "boolean" if low == 3 else "string"
+    return fields, types
 
 
 def _typed(value: Column, type_name: str) -> Column:
@@ -94,8 +96,7 @@ def _typed(value: Column, type_name: str) -> Column:
 
 def parse_line_mode(lines: DataFrame) -> DataFrame:
     """Landing records read one line each, with the twelve fields cast to their inferred types."""
-    fields = line_fields(lines)
-    types = infer_types(fields)
+    fields, types = with_types(line_fields(lines))
     return fields.select(
         "export_file",
         "line_no",

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import first_show_records
-from marquee.plans import history, light_load, maintenance, people, profiles, reports, search, similarity
+from marquee.plans import genres, history, light_load, maintenance, names, people, profiles, reports, search, similarity
 from marquee.sources.tables import LIGHT_SCHEMA, TITLES_SCHEMA, read_table, read_titles
 from tests.conftest import duck, rows_of, sql_rows
 from tests.test_landing import TOKENS
@@ -36,7 +36,7 @@ def test_matches_sql(spark, small_dir, odd_dir, name, job, sql, which):
 
 def made_up(spark, *records: dict):
     """Export records made up for the test, in order."""
-    rows = [{"rec_no": i, "export_file": "titles_20260105_000.csv", "modified_at": datetime(2026, 1, 1 + i), "type": "Movie", "release_year": "2001"} | r for i, r in enumerate(records)]
+    rows = [{"rec_no": i, "export_file": "titles_20260105_000.csv", "modified_at": datetime(2026, 1, 1) + timedelta(days=i), "type": "Movie", "release_year": "2001"} | r for i, r in enumerate(records)]
     return spark.createDataFrame([tuple(r.get(f.name) for f in TITLES_SCHEMA) for r in rows], TITLES_SCHEMA)
 
 
@@ -120,3 +120,46 @@ def test_refused_light_load_keeps_the_old_table(spark, small_dir, monkeypatch):
 def test_null_profile_of_an_empty_table(spark, small_dir):
     got = profiles.column_null_profile(read_titles(spark, small_dir).limit(0), ("type", "title")).collect()
     assert sorted(map(tuple, got)) == [("title", 0, 0, 0, 0, 0), ("type", 0, 0, 0, 0, 0)]
+
+
+def edits(a: str, b: str) -> int | None:
+    """0 for equal texts, 1 for texts one edit apart, else None."""
+    if a == b:
+        return 0
+    a, b = sorted((a, b), key=len)
+    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return 1 if len(b) - len(a) < 2 and a[start + (len(a) == len(b)) :] == b[start + 1 :] else None
+
+
+def test_name_variants(spark, small_dir):
+    made = ["Zoé  Diaz-Orr", "zoe diaz orr", "Zoe Diaz-Or", "Zoë Dias-Orr", "Al", "Bl", "All", "L", "--", "!", "aab", "ab", "ＡＢ1"]
+    titles = read_titles(spark, small_dir).unionByName(made_up(spark, *[{"show_id": s, "director": f"{n}, {n}", "cast": n} for n in made for s in ("m1", "m2", None)]))
+    users = defaultdict(set)
+    for r in titles.collect():
+        for text in (r.director, r.cast):
+            for name in [] if text is None or text in TOKENS else [x.strip() for x in text.split(",") if x.strip()]:
+                users[name] |= set() if r.show_id is None or r.show_id in TOKENS else {r.show_id}
+    plain = {n: names.plain_form(n) for n in users}
+    order = sorted((n for n in users if plain[n]), key=str.encode)
+    want = [(a, b, e, len(users[a]), len(users[b])) for i, a in enumerate(order) for b in order[i + 1 :] if (e := edits(plain[a], plain[b])) is not None]
+    assert plain["Zoé  Diaz-Orr"] == "zoediazorr" and len(want) > 8
+    assert rows_of(names.name_variants(titles)) == sorted(want, key=repr)
+
+
+def test_genre_suggestions(spark):
+    """Made-up titles: a word that goes with one genre decides; without such a word, the usual genre does."""
+    common = [f"word{i}" for i in range(30)]
+    records = []
+    for i in range(1500):
+        text = " ".join(common[(i * k) % 30] for k in (1, 7, 11))
+        genre = "Drama" if i % 3 else f"Genre {i % 7}"
+        if i % 5 == 0:
+            text, genre = f"{text} Zirkon", "Rare"
+        records.append({"show_id": f"s{i}", "title": "T", "description": text, "listed_in": None if i % 50 == 1 else genre, "modified_at": datetime(2026, 1, 1)})
+    got = {r.show_id: r for r in genres.genre_suggestions(made_up(spark, *records)).collect()}
+    assert all(0 <= r.score <= 1 for r in got.values())
+    assert {s for s, r in got.items() if not r.is_test} == {f"s{i}" for i in range(1, 1500, 50)}
+    rare = [r for s, r in got.items() if r.is_test and int(s[1:]) % 5 == 0]
+    assert len(rare) > 10 and all(r.genre == "Rare" and r.score > 0.9 for r in rare)
+    empty = genres.genre_suggestions(made_up(spark, {"show_id": "s1", "title": "T"})).collect()
+    assert [tuple(r) for r in empty] == [("s1", False, None, None)]
