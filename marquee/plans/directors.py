@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import sql_text as S
-from marquee.operators.credits import director_credits
+from marquee.functions.text import null_if_missing
+from marquee.operators.credits import director_items
 from marquee.operators.graph import connected_components
+from marquee.session import checkpoint_root
 from marquee.sources.tables import read_titles
 
 
 def credited_names(titles: DataFrame) -> DataFrame:
     """Distinct (show_id, director_name) of credits with an id and a non-empty name."""
-    return (
-        director_credits(titles)
-        .filter(F.col("show_id").isNotNull() & (F.col("director_name") != ""))
-        .select("show_id", "director_name")
-        .distinct()
-    )
+    items = director_items(titles).select(null_if_missing("show_id").alias("show_id"), "director_name")
+    return items.filter(F.col("show_id").isNotNull() & (F.col("director_name") != "")).distinct()
+
+
+def _stored_names(titles: DataFrame) -> DataFrame:
+    """The credited names, computed once for the several uses that follow."""
+    checkpoint_root(titles.sparkSession)
+    return credited_names(titles).checkpoint()
 
 
 def director_pairs(titles: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def director_pairs(titles: DataFrame) -> DataFrame:
     A self equi-join on show_id restricted to director_a < director_b: the work
     is proportional to the pairs that exist, the size of the answer.
     """
-    names = credited_names(titles)
+    names = _stored_names(titles)
     a = names.select("show_id", F.col("director_name").alias("director_a"))
     b = names.select("show_id", F.col("director_name").alias("director_b"))
     pairs = a.join(b, "show_id").filter(F.col("director_a") < F.col("director_b"))
@@ -64,7 +68,7 @@ def collaboration_groups(titles: DataFrame) -> DataFrame:
     smallest name, which gives the same components with edges linear in the
     credits. group_id is the smallest name of the cluster in binary order.
     """
-    names = credited_names(titles)
+    names = _stored_names(titles)
     hub = names.groupBy("show_id").agg(F.min("director_name").alias("hub"))
     edges = names.join(hub, "show_id").select(F.col("director_name").alias("src"), F.col("hub").alias("dst"))
     labels = connected_components(names.select(F.col("director_name").alias("node")), edges)

@@ -40,9 +40,10 @@ class BatchStore:
             return []
         return sorted(r.batch for r in rows)
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of the complete batches."""
-        paths = [f"{self.root}/{table}/{batch}" for batch in self.batches()]
+    def read(self, table: str, last: int | None = None) -> DataFrame:
+        """All rows of the complete batches, or of the ``last`` ones."""
+        batches = self.batches()
+        paths = [f"{self.root}/{table}/{batch}" for batch in batches[-last if last else 0 :]]
         if not paths:
             return self.spark.createDataFrame([], self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*paths)

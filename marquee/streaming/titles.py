@@ -21,7 +21,7 @@ from marquee.plans.profiles import raw_type_counts
 from marquee.session import state_dir
 from marquee.sources.tables import CATALOG_SCHEMA, table_path
 from marquee.streaming.sources import run_until_caught_up, table_stream
-from marquee.streaming.tables import latest_per_key, read_batches, write_batch
+from marquee.streaming.tables import current_rows, write_batch
 
 # Calendar weeks run Monday to Monday; Spark's windows start at the epoch, a
 # Thursday, so a weekly window is shifted by four days to start on Mondays.
@@ -55,7 +55,7 @@ def start_type_counts(records: DataFrame, log_dir: str, checkpoint: str) -> None
 
 
 def current_type_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, log_dir, TYPE_COUNTS_SCHEMA), ["type"])
+    return current_rows(spark, log_dir, TYPE_COUNTS_SCHEMA, ["type"])
 
 
 def run_stream_raw_type_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def start_weekly_ids(records: DataFrame, log_dir: str, checkpoint: str) -> None:
 
 def current_weekly_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """week_start, n_rows (records) and n_ids (distinct non-NULL show ids) per week."""
-    per_id = latest_per_key(read_batches(spark, log_dir, WEEK_IDS_SCHEMA), ["week_start", "show_id"])
+    per_id = current_rows(spark, log_dir, WEEK_IDS_SCHEMA, ["week_start", "show_id"])
     return per_id.groupBy("week_start").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.count("show_id").alias("n_ids")
     )
@@ -189,7 +189,7 @@ def start_first_wins_catalog(records: DataFrame, log_dir: str, checkpoint: str)
 
 
 def current_catalog(spark: SparkSession, log_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, log_dir, CATALOG_SCHEMA), ["show_id"])
+    return current_rows(spark, log_dir, CATALOG_SCHEMA, ["show_id"])
 
 
 def run_stream_catalog_first_wins(

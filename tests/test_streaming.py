@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.catalog import first_director_catalog
 from marquee.plans.ingest import accepted_records, quarantine
@@ -120,3 +121,18 @@ def test_stream_ingest_restart_does_nothing_new(spark, lines):
     again = rows_of(stream_landing.run_stream_export_ingest(spark, tables_dir))
     assert first == again
     assert len(os.listdir(tables_dir)) == 1
+
+
+def test_long_logs_are_merged(spark, tmp_path):
+    from marquee.streaming.tables import current_rows, write_batch
+
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    log, want = str(tmp_path / "log"), {}
+    assert current_rows(spark, log, schema, ["name"]).count() == 0
+    for batch in range(7):
+        changes = {f"k{batch % 3}": batch, None: batch * 10}
+        write_batch(spark.createDataFrame(list(changes.items()), schema), log, batch)
+        want |= changes
+        assert {r.name: r.n for r in current_rows(spark, log, schema, ["name"], merge_every=3).collect()} == want
+    merged = list((tmp_path / "log_merged" / "rows").iterdir())
+    assert len(merged) == 2
