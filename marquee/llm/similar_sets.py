@@ -207,17 +207,19 @@ def _units(lists: DataFrame) -> DataFrame:
 def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """Links that connect the same sets as all links do: src and dst."""
     units = stored(_units(lists), "compared-sets")
-    holders = summaries.join(units.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
-    holders = stored(holders.select("doc").distinct(), "compared-documents")
+    asked = units.groupBy("set").agg(F.collect_list("unit").alias("units"))
+    # One document stands for a set, whatever the number of its copies.
+    holders = summaries.join(asked.select("set"), "set", "left_semi").groupBy("set").agg(F.min(F.struct("doc", "text_key")).alias("holder"))
+    holders = stored(holders.join(asked, "set").select(F.col("holder.doc").alias("held"), F.col("holder.text_key").alias("held_text"), "units"), "compared-documents")
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(0), width))
-            yield pa.record_batch({"set": _signed([_signature(x) for x in found]), "shingles": pa.array([x.tobytes() for x in found], pa.binary())})
+            yield pa.record_batch({"units": batch.column(1), "set": _signed([_signature(x) for x in found]), "shingles": pa.array([x.tobytes() for x in found], pa.binary())})
 
-    likely, _ = split_by_key(docs.select(F.col(doc_id).cast("long").alias("doc"), text), "doc", holders)
-    kept = likely.join(holders.withColumnRenamed("doc", "held"), F.col("doc").eqNullSafe(F.col("held")), "left_semi")
-    full = kept.select(text).mapInArrow(unfold, "set bigint, shingles binary")
+    likely, _ = split_by_key(docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")), "doc", holders)
+    same = (F.xxhash64("text") == F.col("held_text")) & F.col("doc").eqNullSafe(F.col("held"))
+    full = likely.join(holders, same).select("text", "units").mapInArrow(unfold, "units array<bigint>, set bigint, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, members = None, {}
@@ -237,7 +239,7 @@ def _links(lists: DataFrame, docs: DataFrame, summaries: DataFrame, doc_id: str,
                 members[name] = np.frombuffer(content, np.uint64)
         yield links()
 
-    together = units.join(full, "set").select("unit", "set", "shingles").repartition("unit").sortWithinPartitions("unit")
+    together = full.select(F.explode("units").alias("unit"), "set", "shingles").repartition("unit").sortWithinPartitions("unit")
     return together.mapInArrow(compare, "src bigint, dst bigint")
 
 
