@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from marquee.sources.tables import TITLES_SCHEMA
+
 TABLES = ("titles", "export_lines", "loaded_shows", "light_shows", "load_rules")
 
 
@@ -85,3 +88,9 @@ def rows_of(df) -> list[tuple]:
 
 def sql_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def made_up(spark, *records: dict):
+    """Export records made up for the test, in order."""
+    rows = [{"rec_no": i, "export_file": "titles_20260105_000.csv", "modified_at": datetime(2026, 1, 1) + timedelta(days=i), "type": "Movie", "release_year": "2001"} | r for i, r in enumerate(records)]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in TITLES_SCHEMA) for r in rows], TITLES_SCHEMA)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import full_load as J
-from tests.conftest import duck, rows_of, sql_rows
+from marquee.sources.catalog_store import current_table
+from tests.conftest import duck, made_up, rows_of, sql_rows
 
 CASES = [
     ("null_token_normalize", J.run_null_token_normalize, J.NULL_TOKEN_NORMALIZE_SQL),
@@ -25,3 +26,33 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, name, job, sql, which):
     root = sf_dir if which == "sf" else odd_dir
     assert rows_of(job(spark, root)) == sql_rows(duck(root), sql)
+
+
+def test_catalog_rows_written_by_hand(spark):
+    """Made-up records with the usual dirt, and the catalog rows that they must give."""
+    records = [
+        {"show_id": "s1", "title": "NA", "release_year": "2001", "director": " Ana Ruiz ,Bo Li"},
+        {"show_id": "s1", "title": " Padded ", "release_year": " 2015 ", "rating": "NaN", "listed_in": "Drama", "director": "Cy Ek"},
+        {"show_id": "s1", "title": "Later", "release_year": "2016"},
+        {"show_id": "s1 ", "title": "Other id", "release_year": "2010.9", "type": "null", "director": ",Bo Li"},
+        {"show_id": "s2", "title": "Too old", "release_year": "1900"},
+        {"show_id": "s3", "title": "Not a year", "release_year": "2019d"},
+        {"show_id": "s4", "title": "Just after", "release_year": "1900.5", "duration": "", "rating": "84 min"},
+        {"show_id": "None", "title": "No id", "release_year": "2001"},
+        {"show_id": "s5", "title": "na", "release_year": "+2001.", "director": "N/A"},
+    ]
+    assert rows_of(J.build_catalog(made_up(spark, *records))) == sorted(
+        [
+            ("s1", "Movie", " Padded ", 2015, "Not Rated", None, "Drama", None, "Ana Ruiz", "Movie"),
+            ("s1 ", None, "Other id", 2010, "Not Rated", None, "Unknown", None, "Unknown Director", None),
+            ("s4", "Movie", "Just after", 1900, "84 min", None, "Unknown", None, "Unknown Director", None),
+            ("s5", "Movie", "na", 2001, "Not Rated", None, "Unknown", None, "Unknown Director", None),
+        ],
+        key=repr,
+    )
+
+
+def test_rejects_are_stored(spark, small_dir):
+    rejected = rows_of(J.run_shows_rejects(spark, small_dir))
+    assert rejected and rows_of(J.run_shows_rejects(spark, small_dir)) == rejected
+    assert rows_of(current_table(spark, "rejected_shows")) == rejected

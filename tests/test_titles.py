@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import first_show_records
 from marquee.plans import genres, history, light_load, maintenance, names, people, profiles, reports, search, similarity
-from marquee.sources.tables import LIGHT_SCHEMA, TITLES_SCHEMA, read_table, read_titles
-from tests.conftest import duck, rows_of, sql_rows
+from marquee.sources.tables import LIGHT_SCHEMA, read_table, read_titles
+from tests.conftest import duck, made_up, rows_of, sql_rows
 from tests.test_landing import TOKENS
 
 CASES = [
@@ -34,12 +34,6 @@ def test_matches_sql(spark, small_dir, odd_dir, name, job, sql, which):
     assert rows_of(job(spark, root)) == sql_rows(duck(root), sql)
 
 
-def made_up(spark, *records: dict):
-    """Export records made up for the test, in order."""
-    rows = [{"rec_no": i, "export_file": "titles_20260105_000.csv", "modified_at": datetime(2026, 1, 1) + timedelta(days=i), "type": "Movie", "release_year": "2001"} | r for i, r in enumerate(records)]
-    return spark.createDataFrame([tuple(r.get(f.name) for f in TITLES_SCHEMA) for r in rows], TITLES_SCHEMA)
-
-
 def test_late_records_take_their_place_in_history(spark):
     titles = made_up(
         spark,
