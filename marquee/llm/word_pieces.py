@@ -32,6 +32,8 @@ from marquee.llm.cluster import widened
 from marquee.session import share_code
 from marquee.sources.tables import table_path
 
+#: Documents whose tokens a task holds at a time.
+ENCODED_ROWS = 500
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose tokens a Python worker remembers between batches.
 REMEMBERED = 100_000
@@ -235,8 +237,9 @@ def encode(docs: DataFrame, vocab_path: str, text: str = "text", tokens: str = "
     plain = docs.drop(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this process left
         encoder = Encoder(vocabulary(vocab_path))
-        for batch in batches:
+        for batch in (whole.slice(i, ENCODED_ROWS) for whole in batches for i in range(0, len(whole), ENCODED_ROWS)):
             found = [ids.view(np.int32) for ids in encoder.texts(batch.column(text))]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.zeros(0, np.int32))
