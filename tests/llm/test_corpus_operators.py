@@ -186,6 +186,26 @@ def test_recurrent_model_learns_order():
     assert after > before / 2
 
 
+def test_gradients_of_the_recurrent_model():
+    draw = np.random.default_rng(1)
+    # Many targets of the first class, which is worked on alone, and few of the others.
+    symbols = np.where(draw.random((9, 16)) < 0.6, draw.integers(0, 9, (9, 16)), draw.integers(0, recurrent.SYMBOLS, (9, 16)))
+    weights = recurrent.initial_weights(np.ones(recurrent.SYMBOLS))
+    symbols[0] = recurrent.END
+    symbols[1:-1][symbols[1:-1] == recurrent.END] = 1
+    found = {name: np.zeros_like(x) for name, x in weights.items()}
+    recurrent._gradients(weights, found, symbols, np.zeros((recurrent.HIDDEN, 16), np.float32))
+
+    def loss(moved):
+        states = recurrent._windows(moved, symbols[1:].T.ravel(), np.arange(16) * 8, np.full(16, 8))
+        return -sum(recurrent._target_logs(moved, hidden, target).sum() for hidden, target, _ in states) / 128
+
+    for name, gradient in found.items():
+        step = gradient / np.linalg.norm(gradient) * np.float32(0.05)
+        ahead, back = (loss(weights | {name: weights[name] + way * step}) for way in (1, -1))
+        assert abs((ahead - back) / 0.1 / np.linalg.norm(gradient) - 1) < 0.02, name
+
+
 def test_all_tokens_are_trained_on(monkeypatch):
     seen = []
     monkeypatch.setattr(recurrent, "train", lambda weights, symbols: seen.append(symbols) or weights)
