@@ -34,8 +34,11 @@ def people_profiles(titles: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    pairs = persons.select("person", F.explode("people").alias("partner")).filter("person != partner")
-    shared = pairs.groupBy("person", "partner").agg(F.count("*").alias("n"))
+    # Each pair is counted once, in binary order, and turned round when its count is known.
+    pairs = persons.select("person", F.explode(F.filter("people", lambda other: other > F.col("person"))).alias("partner"))
+    counted = pairs.groupBy("person", "partner").agg(F.count("*").alias("n"))
+    turned = F.struct(F.col("partner").alias("person"), F.col("person").alias("partner"))
+    shared = counted.select("n", F.explode(F.array(F.struct("person", "partner"), turned)).alias("pair")).select("pair.*", "n")
     closest = shared.groupBy("person").agg(F.min(F.struct((-F.col("n")).alias("n"), "partner")).alias("best"))
     return profiles.join(closest, "person", "left").select(
         *profiles.columns, F.col("best.partner").alias("partner"), F.coalesce(-F.col("best.n"), F.lit(0)).alias("n_shared")

@@ -1,4 +1,4 @@
-"""Reports over the catalog read only the columns that they need."""
+"""Jobs over the catalog read, send and hold only what they need."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from marquee.plans import reports
+from marquee.plans import people, reports
 
 
 @pytest.mark.parametrize("report", [reports.run_release_trend, reports.run_top_ratings, reports.run_type_distribution])
@@ -15,3 +15,13 @@ def test_report_does_not_read_descriptions(spark, small_dir, report):
     schemas = re.findall(r"ReadSchema: (\S+)", plan)
     assert schemas
     assert not any("description" in schema or "..." in schema for schema in schemas)
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_people_are_paired_once(spark, small_dir):
+    pairs = [x for x in _plan(people.run_people_profiles(spark, small_dir)).split("\n") if "Generate explode" in x and "partner" in x and "struct" not in x]
+    assert len(pairs) == 1
+    assert "> person" in pairs[0]
