@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from marquee.plans import people, reports
+from marquee.plans import people, reports, similarity
+from marquee.sources.tables import read_titles
 
 
 @pytest.mark.parametrize("report", [reports.run_release_trend, reports.run_top_ratings, reports.run_type_distribution])
@@ -25,3 +26,10 @@ def test_people_are_paired_once(spark, small_dir):
     pairs = [x for x in _plan(people.run_people_profiles(spark, small_dir)).split("\n") if "Generate explode" in x and "partner" in x and "struct" not in x]
     assert len(pairs) == 1
     assert "> person" in pairs[0]
+
+
+def test_titles_are_sent_to_meeting_points_without_details(spark, small_dir, capsys):
+    similarity.similar_titles(read_titles(spark, small_dir)).explain("formatted")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert sent
+    assert not any("features" in columns for columns in sent)
