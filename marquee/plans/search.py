@@ -23,11 +23,14 @@ def search_index(titles: DataFrame) -> DataFrame:
     rarity among titles. Missing texts have no words.
     """
     found = [F.coalesce(F.regexp_extract_all(null_if_missing(c), F.lit(WORD), 0), F.array().cast("array<string>")) for c in SEARCHED]
-    records = first_show_records(titles, *SEARCHED).select("show_id", F.concat(*found).alias("words"))
-    uses = (
-        records.select("show_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-        .groupBy(F.lower("word").alias("word"), "show_id", "n_words")
-        .agg(F.count("*").alias("n_uses"))
+    words = F.sort_array(F.transform(F.concat(*found), F.lower))
+    records = first_show_records(titles, *SEARCHED).select("show_id", words.alias("words"))
+    # A title's words are all in its row. In order, each word's uses end where the next word begins.
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    ranges = records.filter(F.size("words") > 0).withColumn("starts", starts)
+    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("words")))
+    uses = ranges.select("show_id", F.size("words").alias("n_words"), "words", F.explode(F.arrays_zip("starts", ends.alias("ends"))).alias("range")).select(
+        F.get("words", F.col("range.starts")).alias("word"), "show_id", "n_words", (F.col("range.ends") - F.col("range.starts")).cast("long").alias("n_uses")
     )
     total = records.agg(F.count("*").alias("total"))
     rarity = uses.groupBy("word").agg(F.count("*").alias("n")).join(F.broadcast(total)).select("word", F.log(F.col("total") / F.col("n")).alias("rarity"))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from marquee.plans import people, reports, similarity
+from marquee.plans import people, reports, search, similarity
 from marquee.sources.tables import read_titles
 
 
@@ -28,6 +28,12 @@ def test_people_are_paired_once(spark, small_dir):
     assert "> person" in pairs[0]
 
 
+def test_words_are_counted_within_their_title(spark, small_dir):
+    aggregates = re.findall(r"Aggregate \[(.*?)\]", _plan(search.search_index(read_titles(spark, small_dir))))
+    assert aggregates
+    assert not any("n_words" in keys for keys in aggregates)
+
+
 def test_titles_are_sent_to_meeting_points_without_details(spark, small_dir, capsys):
     similarity.similar_titles(read_titles(spark, small_dir)).explain("formatted")
     sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
